@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01").cast("date")
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("date")
 
 
 def _whole_seconds(c: Column) -> Column:
-    day = F.datediff(F.to_date(c), _EPOCH).cast("long")
+    day = F.datediff(F.to_date(c), _epoch()).cast("long")
     return day * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
@@ -25,7 +26,7 @@ def seconds_between_truncated(start: Column, end: Column) -> Column:
 def hours_between_truncated(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end``, both first truncated to the hour."""
     def hours(c: Column) -> Column:
-        return F.datediff(F.to_date(c), _EPOCH).cast("long") * 24 + F.hour(c)
+        return F.datediff(F.to_date(c), _epoch()).cast("long") * 24 + F.hour(c)
 
     return hours(end) - hours(start)
 
