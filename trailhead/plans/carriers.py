@@ -79,11 +79,17 @@ def match_appointments(loads: DataFrame, appointments: DataFrame) -> DataFrame:
 
 
 def earliest_appointment(matches: DataFrame) -> DataFrame:
-    """One row per load row: its match with the earliest schedule."""
+    """One row per load row: its match with the earliest schedule.
+
+    ``min`` over a struct led by the schedule picks the earliest match and
+    breaks exact ties on the remaining fields, so reruns agree.  The
+    aggregation is partial, so a trailer with many matches is reduced
+    before its shuffle.
+    """
     load_cols = [c for c in matches.columns if c not in
                  ("appointment_id", "appt_status", "scheduled_datetime", "checkin_datetime")]
     appt = F.struct("scheduled_datetime", "appointment_id", "appt_status", "checkin_datetime")
-    picked = matches.groupBy(*load_cols).agg(F.min_by(appt, "scheduled_datetime").alias("_a"))
+    picked = matches.groupBy(*load_cols).agg(F.min(appt).alias("_a"))
     return picked.select(*load_cols, "_a.appointment_id", "_a.appt_status", "_a.scheduled_datetime",
                          "_a.checkin_datetime")
 
