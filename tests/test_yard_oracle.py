@@ -26,6 +26,14 @@ CASES = [
     ("appointment_match_coverage", yard_checks.run_appointment_match_coverage, S.APPOINTMENT_MATCH_COVERAGE_SQL),
     ("key_overlap", yard_checks.run_key_overlap, S.KEY_OVERLAP_SQL),
     ("appointment_cast_audit", yard_checks.run_appointment_cast_audit, S.APPOINTMENT_CAST_AUDIT_SQL),
+    ("yard_history_append", yard.run_yard_history, S.YARD_HISTORY_APPEND_SQL),
+    ("processed_trailers", yard_checks.run_processed_trailers, S.PROCESSED_TRAILERS_SQL),
+    ("inbound_trend", yard_checks.run_inbound_trend, S.INBOUND_TREND_SQL),
+    ("inbound_jump_alert", yard_checks.run_inbound_jump_alert, S.INBOUND_JUMP_ALERT_SQL),
+    ("silent_facilities", yard_checks.run_silent_facilities, S.SILENT_FACILITIES_SQL),
+    ("silent_facilities_with_missing", yard_checks.run_silent_facilities_with_missing,
+     S.SILENT_FACILITIES_WITH_MISSING_SQL),
+    ("inbound_dwell_by_facility", yard_checks.run_inbound_dwell_by_facility, S.INBOUND_DWELL_BY_FACILITY_SQL),
 ]
 
 

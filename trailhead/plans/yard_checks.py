@@ -102,7 +102,7 @@ def inbound_dwell_by_facility(history: DataFrame) -> DataFrame:
         F.sum("_dwell_sum").alias("_s"), F.sum("_dwell_n").alias("_n"),
     )
     return agg.select(*keys, "inbound_rows", "inbound_visits", "open_visits", "over_72h",
-                      F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).cast("double").alias("mean_dwell_hours"))
+                      F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n")).alias("mean_dwell_hours"))
 
 
 # --------------------------------------------------------------------------- snapshot
@@ -133,7 +133,7 @@ def floored_mean_dwell(snapshot: DataFrame) -> DataFrame:
         F.sum(F.when(d.isNotNull(), F.greatest(F.lit(0), d).cast("decimal(20,2)"))).alias("_s"),
     )
     return agg.select("facility_code", "trailer_rows", "dwell_rows", "negative_rows",
-                      F.when(F.col("dwell_rows") > 0, F.col("_s") / F.col("dwell_rows")).cast("double").alias("mean_dwell_hours"))
+                      F.when(F.col("dwell_rows") > 0, F.col("_s").cast("double") / F.col("dwell_rows")).alias("mean_dwell_hours"))
 
 
 # --------------------------------------------------------------------------- appointments

@@ -7,32 +7,43 @@ statements break ties the same way as the DataFrame code, so results can be
 compared exactly.
 """
 
-VISIT_LIFECYCLE_SQL = """
+def _fill(template: str, **values: str) -> str:
+    """Substitute ``__NAME__`` tokens (regex braces rule out str.format)."""
+    for name, value in values.items():
+        template = template.replace(f"__{name.upper()}__", value)
+    return template
+
+
+_LIFECYCLE = """
 SELECT equipment_visit_id, equipment_number,
        timezone('US/Pacific', timezone('UTC', min(event_time) FILTER (WHERE event_type = 'CHECK_IN'))) AS checkin_time,
        timezone('US/Pacific', timezone('UTC', max(event_time) FILTER (WHERE event_type IN ('CHECK_OUT', 'REMOVE_EQUIPMENT')))) AS checkout_time,
        CAST(count(*) FILTER (WHERE event_type = 'LOCATION_AUDIT') AS BIGINT) AS location_changes
 FROM gate_events
-WHERE event_time > TIMESTAMP '2026-12-23 00:00:00' AND region_id = 1
+WHERE event_time > TIMESTAMP '__CUT__' AND region_id = 1
 GROUP BY equipment_visit_id, equipment_number
 """
 
+VISIT_LIFECYCLE_SQL = _fill(_LIFECYCLE, cut="2026-12-23 00:00:00")
+
 _DWELL_COLUMNS = """
        CASE WHEN checkin_time IS NULL THEN NULL
             ELSE CAST(((s + CASE WHEN s < 0 THEN -18 ELSE 18 END) // 36) AS DOUBLE) / 100.0 END AS yard_dwell_hours,
        CASE WHEN checkin_time IS NULL THEN 'no_checkin' WHEN checkout_time IS NULL THEN 'open' ELSE 'closed' END AS state
 """
 
-VISIT_DWELL_SQL = f"""
-WITH life AS ({VISIT_LIFECYCLE_SQL}),
+_DWELL = f"""
+WITH life AS ({_LIFECYCLE}),
 secs AS (
   SELECT *, date_diff('second', date_trunc('second', checkin_time),
-                      date_trunc('second', coalesce(checkout_time, TIMESTAMP '2026-12-31 00:00:00'))) AS s
+                      date_trunc('second', coalesce(checkout_time, TIMESTAMP '__CLOCK__'))) AS s
   FROM life)
 SELECT equipment_visit_id, equipment_number, checkin_time, checkout_time, location_changes, {_DWELL_COLUMNS}
 FROM secs
 """
 
+VISIT_DWELL_SQL = _fill(_DWELL, cut="2026-12-23 00:00:00", clock="2026-12-31 00:00:00")
+
 VISIT_DWELL_UTC_SQL = f"""
 WITH life AS (
   SELECT equipment_visit_id, equipment_number,
@@ -99,7 +110,7 @@ _FALLBACK = f"""
 
 TRAILER_FALLBACK_APPOINTMENTS_SQL = _FALLBACK
 
-_LATEST_POSITIONS = """
+_LATEST_POSITIONS_AT = """
   SELECT CAST(updated_timestamp AS DATE) AS snapshot_date, equipment_visit_id, equipment_id AS trailer_id,
          appointment_id, yard_building_codes, is_empty, visit_reason,
          CASE WHEN owner = '' THEN operator ELSE owner END AS owner, location_code, updated_timestamp
@@ -107,29 +118,34 @@ _LATEST_POSITIONS = """
     SELECT *, row_number() OVER (PARTITION BY owner || equipment_id
              ORDER BY updated_timestamp DESC, equipment_visit_id ASC NULLS LAST, location_code ASC NULLS LAST,
                       appointment_id ASC NULLS LAST, yard_building_codes ASC NULLS LAST) AS rn
-    FROM yard_positions_raw
-    WHERE CAST(updated_timestamp AS DATE) = (SELECT CAST(max(updated_timestamp) AS DATE) FROM yard_positions_raw)
+    FROM (__POSITIONS__) pos
+    WHERE CAST(updated_timestamp AS DATE) = (SELECT CAST(max(updated_timestamp) AS DATE) FROM (__POSITIONS__) mx)
       AND (asset_type ILIKE '%trailer%' OR asset_type IS NULL))
   WHERE rn = 1
 """
 
+_ALL_POSITIONS = "SELECT * FROM yard_positions_raw"
+_LATEST_POSITIONS = _fill(_LATEST_POSITIONS_AT, positions=_ALL_POSITIONS)
+
 LATEST_YARD_POSITIONS_SQL = _LATEST_POSITIONS
 
-_MATCHES = f"""
+_MATCHES_AT = f"""
   SELECT p.*, f.facility_code, f.facility_type, f.region, f.country
-  FROM ({_LATEST_POSITIONS}) p
+  FROM ({_LATEST_POSITIONS_AT}) p
   JOIN ({FACILITY_DIMENSION_SQL}) f
     ON f.facility_code = split_part(p.yard_building_codes, '/', 1)
     OR f.facility_code = split_part(p.yard_building_codes, '/', 2)
 """
 
+_MATCHES = _fill(_MATCHES_AT, positions=_ALL_POSITIONS)
+
 BUILDING_CODE_MATCHES_SQL = f"""
 SELECT equipment_visit_id, trailer_id, yard_building_codes, facility_code, facility_type, region FROM ({_MATCHES})
 """
 
-YARD_SNAPSHOT_SQL = f"""
-WITH m AS ({_MATCHES}),
-d AS ({VISIT_DWELL_SQL}),
+_SNAPSHOT_AT = f"""
+WITH m AS ({_MATCHES_AT}),
+d AS ({_DWELL}),
 p AS ({_CURRENT_APPOINTMENTS}),
 fb AS ({_FALLBACK})
 SELECT m.snapshot_date, m.facility_code, m.facility_type, m.region, m.equipment_visit_id,
@@ -147,6 +163,9 @@ LEFT JOIN p ON m.appointment_id = p.appointment_id
 LEFT JOIN fb ON m.appointment_id IS NULL AND m.trailer_id = fb.trailer_id
 """
 
+YARD_SNAPSHOT_SQL = _fill(_SNAPSHOT_AT, positions=_ALL_POSITIONS, cut="2026-12-23 00:00:00",
+                          clock="2026-12-31 00:00:00")
+
 SNAPSHOT_KEY_AUDIT_SQL = f"""
 WITH k AS (
   SELECT snapshot_date, facility_code, equipment_visit_id, equipment_number, count(*) AS n
@@ -256,3 +275,68 @@ SELECT column_name, CAST(count(*) AS BIGINT) AS row_count,
        CAST(count(*) FILTER (WHERE raw IS NOT NULL AND lost) AS BIGINT) AS lost_digits
 FROM v GROUP BY column_name
 """
+
+
+# The daily history: the snapshot at five midnights, each on the positions seen before it.
+_HISTORY_CLOCKS = [("2026-12-27 00:00:00", "2026-12-19 00:00:00"), ("2026-12-28 00:00:00", "2026-12-20 00:00:00"),
+                   ("2026-12-29 00:00:00", "2026-12-21 00:00:00"), ("2026-12-30 00:00:00", "2026-12-22 00:00:00"),
+                   ("2026-12-31 00:00:00", "2026-12-23 00:00:00")]
+
+YARD_HISTORY_APPEND_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({_fill(_SNAPSHOT_AT, cut=cut, clock=clock, positions=f'SELECT * FROM yard_positions_raw WHERE updated_timestamp < TIMESTAMP {chr(39)}{clock}{chr(39)}')})"
+    for clock, cut in _HISTORY_CLOCKS)
+
+PROCESSED_TRAILERS_SQL = f"""
+WITH h AS ({YARD_HISTORY_APPEND_SQL}),
+d AS (SELECT equipment_visit_id, snapshot_date, max(checkout_time) AS checkout_time, max(yard_dwell_hours) AS dwell
+      FROM h WHERE checkout_time IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY equipment_visit_id ORDER BY snapshot_date DESC) AS rn,
+             min(snapshot_date) OVER (PARTITION BY equipment_visit_id) AS first_day,
+             count(*) OVER (PARTITION BY equipment_visit_id) AS days FROM d)
+SELECT equipment_visit_id, first_day AS first_snapshot_date, snapshot_date AS last_snapshot_date, checkout_time,
+       dwell AS yard_dwell_hours, CAST(days AS BIGINT) AS snapshot_days
+FROM r WHERE rn = 1
+"""
+
+_DAILY = f"""
+  SELECT snapshot_date, CAST(count(*) AS BIGINT) AS total, CAST(coalesce(sum(inbound_check), 0) AS BIGINT) AS inbound
+  FROM ({YARD_HISTORY_APPEND_SQL}) GROUP BY snapshot_date
+"""
+
+INBOUND_TREND_SQL = f"SELECT * FROM ({_DAILY}) ORDER BY snapshot_date DESC LIMIT 5"
+
+INBOUND_JUMP_ALERT_SQL = f"""
+WITH d AS ({_DAILY})
+SELECT a.snapshot_date, a.inbound, b.inbound AS previous_inbound, a.inbound - b.inbound AS change,
+       coalesce(abs(a.inbound - b.inbound) > 5000, false) AS alert
+FROM d a LEFT JOIN d b ON b.snapshot_date = a.snapshot_date - INTERVAL 1 DAY
+"""
+
+_PER_FACILITY = f"""
+  SELECT facility_code,
+         sum(inbound_check) FILTER (WHERE snapshot_date = DATE '2026-12-30') AS today_sum,
+         count(*) FILTER (WHERE snapshot_date = DATE '2026-12-30') AS today_rows,
+         sum(inbound_check) FILTER (WHERE snapshot_date = DATE '2026-12-29') AS yesterday_sum
+  FROM ({YARD_HISTORY_APPEND_SQL}) WHERE facility_code IS NOT NULL GROUP BY facility_code
+"""
+
+SILENT_FACILITIES_SQL = f"""
+SELECT facility_code, CAST(coalesce(today_sum, 0) AS BIGINT) AS today_inbound, CAST(yesterday_sum AS BIGINT) AS yesterday_inbound
+FROM ({_PER_FACILITY}) WHERE today_rows > 0 AND coalesce(today_sum, 0) = 0 AND yesterday_sum > 100
+"""
+
+SILENT_FACILITIES_WITH_MISSING_SQL = f"""
+SELECT facility_code, CAST(coalesce(today_sum, 0) AS BIGINT) AS today_inbound, CAST(yesterday_sum AS BIGINT) AS yesterday_inbound,
+       today_rows > 0 AS has_rows_today
+FROM ({_PER_FACILITY}) WHERE coalesce(today_sum, 0) = 0 AND yesterday_sum > 100
+"""
+
+INBOUND_DWELL_BY_FACILITY_SQL = f"""
+SELECT snapshot_date, facility_code, region, CAST(count(*) AS BIGINT) AS inbound_rows,
+       CAST(count(DISTINCT equipment_visit_id) AS BIGINT) AS inbound_visits,
+       CAST(count(DISTINCT equipment_visit_id) FILTER (WHERE checkin_time IS NOT NULL AND checkout_time IS NULL) AS BIGINT) AS open_visits,
+       CAST(count(*) FILTER (WHERE yard_dwell_hours >= 72) AS BIGINT) AS over_72h,
+       CAST(sum(CAST(yard_dwell_hours AS DECIMAL(20, 2))) FILTER (WHERE yard_dwell_hours > 0)
+            / count(*) FILTER (WHERE yard_dwell_hours > 0) AS DOUBLE) AS mean_dwell_hours
+FROM ({YARD_HISTORY_APPEND_SQL}) WHERE inbound_check = 1 GROUP BY snapshot_date, facility_code, region
+"""
