@@ -126,7 +126,7 @@ def facility_dimension(nodes: DataFrame, hourly: DataFrame) -> DataFrame:
     node = latest_per_key(
         nodes.where((F.col("region_id") == 1) & F.col("scope").isin(YARD_COUNTRIES)),
         ["node_code"],
-        [F.col("snapshot_date").desc(), F.col("node_group").asc_nulls_last(), F.col("scope")],
+        [F.col("snapshot_date").desc(), F.col("node_group").asc_nulls_last(), F.col("scope").asc_nulls_last()],
     ).select("node_code", "node_group", "scope")
     appt = (hourly.where(F.col("country").isin(YARD_COUNTRIES))
             .select("facility_code", "facility_type", "facility_region", "country").distinct())
@@ -165,7 +165,8 @@ def trailer_fallback_appointments(current: DataFrame) -> DataFrame:
     active = current.where(F.col("trailer_id").isNotNull() & F.col("status").isin(ACTIVE_STATUSES))
     newest = latest_per_key(active, ["trailer_id"], [
         F.col("scheduled_datetime").desc_nulls_last(), F.col("appointment_id").desc(),
-        F.col("facility_code"), F.col("status"), F.col("carrier_code"), F.col("unit_count"),
+        F.col("facility_code").asc_nulls_last(), F.col("status").asc_nulls_last(),
+        F.col("carrier_code").asc_nulls_last(), F.col("unit_count").asc_nulls_last(),
     ])
     return newest.select("trailer_id", "facility_code", "status", "unit_count", "carrier_code",
                          "scheduled_datetime")
@@ -188,8 +189,9 @@ def latest_yard_positions(positions: DataFrame) -> DataFrame:
     )
     key = F.concat(F.col("owner"), F.col("equipment_id"))
     latest = latest_per_key(day.withColumn("_key", key), ["_key"], [
-        F.col("updated_timestamp").desc(), F.col("equipment_visit_id"), F.col("location_code"),
-        F.col("appointment_id"), F.col("yard_building_codes"),
+        F.col("updated_timestamp").desc(), F.col("equipment_visit_id").asc_nulls_last(),
+        F.col("location_code").asc_nulls_last(), F.col("appointment_id").asc_nulls_last(),
+        F.col("yard_building_codes").asc_nulls_last(),
     ])
     return latest.select(
         F.to_date("updated_timestamp").alias("snapshot_date"),
