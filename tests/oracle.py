@@ -20,7 +20,7 @@ def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def normalize(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
@@ -30,19 +30,19 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(normalize(x) for x in v)
     return v
 
 
-def _key(row):
+def row_key(row):
     return tuple((x is None, repr(x)) for x in row)
 
 
 def assert_same(df, sql: str, base_dir: str) -> None:
     cols, expected = duckdb_rows(sql, base_dir)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
-    want = sorted((tuple(_norm(x) for x in r) for r in expected), key=_key)
+    got = sorted((tuple(normalize(x) for x in r) for r in df.collect()), key=row_key)
+    want = sorted((tuple(normalize(x) for x in r) for r in expected), key=row_key)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for g, w in zip(got, want):
         assert g == w, f"\n got {g}\nwant {w}"

@@ -39,7 +39,8 @@ def start_shipment_stream(spark: SparkSession, landing: str, table_path: str, re
     def apply(df: DataFrame, batch_id: int) -> None:
         upsert_batch(spark, df, batch_id, table_path, report_path)
 
-    w = reader.parquet(landing).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    responses = reader.parquet(landing).select("response_id", "carrier", "received_at", "body")
+    w = responses.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w).start()
 
 
