@@ -72,19 +72,23 @@ def visit_lifecycle(
     ev = events.where(F.col("event_time") > _ts(cutoff.isoformat(sep=" ")))
     if region_id is not None:
         ev = ev.where(F.col("region_id") == region_id)
-    agg = ev.groupBy("equipment_visit_id", "equipment_number").agg(
+    return _lifecycle(ev, [], local_tz)
+
+
+def _lifecycle(events: DataFrame, keys: list[str], local_tz: str | None) -> DataFrame:
+    agg = events.groupBy(*keys, "equipment_visit_id", "equipment_number").agg(
         F.min(F.when(F.col("event_type") == "CHECK_IN", F.col("event_time"))).alias("checkin_time"),
         F.max(F.when(F.col("event_type").isin(CHECKOUT_TYPES), F.col("event_time"))).alias("checkout_time"),
         F.count_if(F.col("event_type") == "LOCATION_AUDIT").cast("long").alias("location_changes"),
     )
-    if local_tz:
-        agg = agg.select(
-            "equipment_visit_id", "equipment_number",
-            F.convert_timezone(F.lit("UTC"), F.lit(local_tz), "checkin_time").alias("checkin_time"),
-            F.convert_timezone(F.lit("UTC"), F.lit(local_tz), "checkout_time").alias("checkout_time"),
-            "location_changes",
-        )
-    return agg
+    if not local_tz:
+        return agg
+    return agg.select(
+        *keys, "equipment_visit_id", "equipment_number",
+        F.convert_timezone(F.lit("UTC"), F.lit(local_tz), "checkin_time").alias("checkin_time"),
+        F.convert_timezone(F.lit("UTC"), F.lit(local_tz), "checkout_time").alias("checkout_time"),
+        "location_changes",
+    )
 
 
 def with_dwell(lifecycle: DataFrame, as_of: str) -> DataFrame:
@@ -174,26 +178,56 @@ def trailer_fallback_appointments(current: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- positions
 
-def latest_yard_positions(positions: DataFrame) -> DataFrame:
-    """Current position per trailer from the newest day of pings.
+RUN = "_run"
 
-    The newest day comes from the whole table (a scalar subquery) before any
-    other filter.  Dedup is on owner concatenated with equipment id, as the
-    published snapshot does, so a NULL owner puts all such pings in one key;
-    ``row_number`` with a partial group limit keeps that key cheap.
+
+class SnapshotRun:
+    """One snapshot run: its clock, and whether it sees only pings before the clock.
+
+    The live hourly run reads the table as it is; a history backfill replays
+    each day on the pings that had arrived by then.
     """
-    newest_day = positions.select(F.to_date(F.max("updated_timestamp"))).scalar()
-    day = positions.where(
-        (F.to_date("updated_timestamp") == newest_day)
-        & (F.col("asset_type").ilike("%trailer%") | F.col("asset_type").isNull())
-    )
+
+    def __init__(self, clock: str | None, seen_before_clock: bool = False):
+        self.clock = clock
+        self.seen_before_clock = seen_before_clock
+
+
+def _position_runs(positions: DataFrame, runs: list[SnapshotRun]) -> DataFrame:
+    """Tag each ping with the runs whose newest day it belongs to.
+
+    A run's newest day is the date of the newest ping it can see, found with
+    a scalar subquery before any other filter (Spark merges the subqueries
+    into one scan).  When two runs share a newest day, only the later one is
+    kept, as a re-run of that day would replace the earlier one.
+    """
+    ts = F.col("updated_timestamp")
+    days = []
+    for run in runs:
+        seen = ts < _ts(run.clock) if run.seen_before_clock else F.lit(True)
+        days.append(positions.select(F.to_date(F.max(F.when(seen, ts)))).scalar())
+    tags = []
+    for k, run in enumerate(runs):
+        later_same_day = F.lit(False)
+        for j in range(k + 1, len(runs)):
+            later_same_day = later_same_day | (days[j] == days[k])
+        cond = (F.to_date(ts) == days[k]) & ~F.coalesce(later_same_day, F.lit(False))
+        if run.seen_before_clock:
+            cond = cond & (ts < _ts(run.clock))
+        tags.append(F.when(cond, F.lit(k)))
+    tagged = positions.where(F.col("asset_type").ilike("%trailer%") | F.col("asset_type").isNull())
+    return tagged.withColumn(RUN, F.explode(F.array(*tags))).where(F.col(RUN).isNotNull())
+
+
+def _latest_positions_by_run(tagged: DataFrame) -> DataFrame:
     key = F.concat(F.col("owner"), F.col("equipment_id"))
-    latest = latest_per_key(day.withColumn("_key", key), ["_key"], [
+    latest = latest_per_key(tagged.withColumn("_key", key), [RUN, "_key"], [
         F.col("updated_timestamp").desc(), F.col("equipment_visit_id").asc_nulls_last(),
         F.col("location_code").asc_nulls_last(), F.col("appointment_id").asc_nulls_last(),
         F.col("yard_building_codes").asc_nulls_last(),
     ])
     return latest.select(
+        RUN,
         F.to_date("updated_timestamp").alias("snapshot_date"),
         "equipment_visit_id",
         F.col("equipment_id").alias("trailer_id"),
@@ -203,6 +237,17 @@ def latest_yard_positions(positions: DataFrame) -> DataFrame:
     )
 
 
+def latest_yard_positions(positions: DataFrame) -> DataFrame:
+    """Current position per trailer from the newest day of pings.
+
+    The newest day comes from the whole table before any other filter.
+    Dedup is on owner concatenated with equipment id, as the published
+    snapshot does, so a NULL owner puts all such pings in one key;
+    ``row_number`` with a partial group limit keeps that key cheap.
+    """
+    return _latest_positions_by_run(_position_runs(positions, [SnapshotRun(None)])).drop(RUN)
+
+
 def building_code_matches(positions: DataFrame, facilities: DataFrame) -> DataFrame:
     """Positions joined to facilities on the first or second '/' building code.
 
@@ -220,28 +265,49 @@ def building_code_matches(positions: DataFrame, facilities: DataFrame) -> DataFr
 
 # --------------------------------------------------------------------------- snapshot
 
-def yard_snapshot(
+def _dwell_by_run(events: DataFrame, runs: list[SnapshotRun], lookback_days: int = 8) -> DataFrame:
+    """Visit lifecycle and dwell for every run in one aggregation.
+
+    Each event is tagged with the runs whose lookback window holds it, so
+    overlapping windows share one scan and one shuffle.
+    """
+    cuts = [(as_of_datetime(r.clock) - dt.timedelta(days=lookback_days)).isoformat(sep=" ") for r in runs]
+    ev = events.where((F.col("region_id") == 1) & (F.col("event_time") > _ts(min(cuts))))
+    tags = F.array(*[F.when(F.col("event_time") > _ts(c), F.lit(k)) for k, c in enumerate(cuts)])
+    ev = ev.withColumn(RUN, F.explode(tags)).where(F.col(RUN).isNotNull())
+    local = _lifecycle(ev, [RUN], "US/Pacific")
+    clock = F.element_at(F.array(*[_ts(r.clock) for r in runs]), (F.col(RUN) + 1).cast("int"))
+    end = F.coalesce(F.col("checkout_time"), clock)
+    seconds = seconds_between_truncated(F.col("checkin_time"), end)
+    return local.withColumn("yard_dwell_hours",
+                            F.when(F.col("checkin_time").isNotNull(), round_half_away(seconds, 3600)))
+
+
+def yard_snapshots(
     nodes: DataFrame,
     hourly: DataFrame,
     appointments: DataFrame,
     events: DataFrame,
     positions: DataFrame,
-    as_of: str,
+    runs: list[SnapshotRun],
     extra_columns: bool = False,
 ) -> DataFrame:
-    """The 16-column live yard snapshot (rows may repeat; see the key audit).
+    """Snapshots for one or more runs in a single plan (rows may repeat).
 
-    The fallback appointment is used only when the position's appointment id
-    IS NULL, and the inbound flag reads the primary appointment's status.
+    Facilities and appointments do not depend on the run and are planned
+    once; positions and gate events are tagged with their runs.  The fallback
+    appointment is used only when the position's appointment id IS NULL, and
+    the inbound flag reads the primary appointment's status.
     """
     facilities = facility_dimension(nodes, hourly)
     current = current_appointments(appointments)
     fallback = trailer_fallback_appointments(current)
-    dwell = visit_dwell(events, as_of)
-    pos = building_code_matches(latest_yard_positions(positions), facilities)
+    dwell = _dwell_by_run(events, runs)
+    pos = building_code_matches(_latest_positions_by_run(_position_runs(positions, runs)), facilities)
 
     d = dwell.select(
-        F.col("equipment_visit_id").alias("_d_visit"), F.col("equipment_number").alias("_d_equipment"),
+        F.col(RUN).alias("_d_run"), F.col("equipment_visit_id").alias("_d_visit"),
+        F.col("equipment_number").alias("_d_equipment"),
         "checkin_time", "checkout_time", "location_changes", "yard_dwell_hours",
     )
     p = current.select(
@@ -253,7 +319,7 @@ def yard_snapshot(
         F.col("trailer_id").alias("_f_trailer"), F.col("carrier_code").alias("_f_carrier"),
         F.col("status").alias("_f_status"), F.col("unit_count").alias("_f_units"),
     )
-    j = (pos.join(d, pos["equipment_visit_id"] == d["_d_visit"], "left")
+    j = (pos.join(d, (pos[RUN] == d["_d_run"]) & (pos["equipment_visit_id"] == d["_d_visit"]), "left")
             .join(p, pos["appointment_id"] == p["_p_id"], "left")
             .join(fb, pos["appointment_id"].isNull() & (pos["trailer_id"] == fb["_f_trailer"]), "left"))
 
@@ -285,6 +351,19 @@ def yard_snapshot(
     return j.select(*cols)
 
 
+def yard_snapshot(
+    nodes: DataFrame,
+    hourly: DataFrame,
+    appointments: DataFrame,
+    events: DataFrame,
+    positions: DataFrame,
+    as_of: str,
+    extra_columns: bool = False,
+) -> DataFrame:
+    """The 16-column live yard snapshot at ``as_of`` (rows may repeat; see the key audit)."""
+    return yard_snapshots(nodes, hourly, appointments, events, positions, [SnapshotRun(as_of)], extra_columns)
+
+
 def load_yard_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     return {
         "nodes": read_table(spark, base_dir, "facility_nodes"),
@@ -326,14 +405,17 @@ def append_yard_history(snapshot: DataFrame, history_path: str) -> None:
 
 def build_yard_history(spark: SparkSession, inputs: dict[str, DataFrame], history_path: str,
                        run_clocks: list[str], rerun_last: bool = True) -> DataFrame:
-    """Run the daily snapshot at each clock on positions seen before it and
-    append each to the history; optionally re-run the last day."""
-    clocks = list(run_clocks) + ([run_clocks[-1]] if rerun_last and run_clocks else [])
-    for clock in clocks:
-        seen = inputs["positions"].where(F.col("updated_timestamp") < _ts(clock))
-        snap = yard_snapshot(inputs["nodes"], inputs["hourly"], inputs["appointments"],
-                             inputs["events"], seen, clock)
-        append_yard_history(snap, history_path)
+    """Backfill the history for ``run_clocks``, each day on the pings seen before
+    its clock, then optionally re-run the last day as the daily job would.
+
+    The backfilled days are one plan and one write; the re-run replaces only
+    its own date.
+    """
+    runs = [SnapshotRun(c, seen_before_clock=True) for c in run_clocks]
+    append_yard_history(yard_snapshots(**inputs, runs=runs), history_path)
+    if rerun_last and run_clocks:
+        last = yard_snapshots(**inputs, runs=[runs[-1]])
+        append_yard_history(last, history_path)
     return spark.read.parquet(history_path).select(*SNAPSHOT_COLUMNS)
 
 
