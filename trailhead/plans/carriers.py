@@ -29,6 +29,7 @@ from trailhead.sources.carrier_feeds import (
     configured,
     consolidate_feeds,
     first_landings,
+    loaded_on_dates,
     normalize_feed_rows,
     parse_feed_lines,
     tag_feed_lines,
@@ -249,7 +250,7 @@ def consolidate_new_files(spark: SparkSession, lines: DataFrame, target_base: st
     rows, quarantine = normalize_feed_rows(parse_feed_lines(firsts, layouts), layouts)
     batch = rows.select(*NORMALIZED_COLUMNS).distinct()
     if path_exists(spark, raw_path):
-        batch = rows_absent_from(batch, spark.read.parquet(raw_path).select(*NORMALIZED_COLUMNS), NORMALIZED_COLUMNS)
+        batch = rows_absent_from(batch, loaded_on_dates(spark.read.parquet(raw_path), batch), NORMALIZED_COLUMNS)
     as_raw_dwell(batch).write.mode("append").partitionBy("load_date").parquet(raw_path)
     quarantine.select("file_name", "landed_at", "line_no", "carrier", "n_fields", "reject_reason") \
         .write.mode("append").parquet(q_path)

@@ -167,3 +167,17 @@ def as_raw_dwell(rows: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("next_facility"), "pickup_date",
         F.lit(None).cast("date").alias("delivery_date"), "current_stage", "load_date",
     )
+
+
+def loaded_on_dates(loaded: DataFrame, batch: DataFrame) -> DataFrame:
+    """Already-loaded canonical rows on the batch's load dates only.
+
+    The batch spans a bounded list of days, so the read of a table
+    partitioned by ``load_date`` is pruned to those partitions instead of
+    scanning every load ever consolidated.
+    """
+    dates = [r[0] for r in batch.select("load_date").distinct().collect()]
+    on_dates = F.col("load_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        on_dates = on_dates | F.col("load_date").isNull()
+    return loaded.where(on_dates).select(*NORMALIZED_COLUMNS)

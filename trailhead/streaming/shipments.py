@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trailhead.operators.changelog import current_state, rows_before, write_batch
+from trailhead.operators.changelog import merge_into_state, read_state, write_batch
 from trailhead.plans.shipments import SHIPMENT_COLUMNS, apply_shipments
 from trailhead.sources.api_payloads import classify_responses, ingest_report, shipment_records
 
@@ -21,13 +21,7 @@ API_RESPONSE_SCHEMA = "response_id bigint, carrier string, received_at timestamp
 def upsert_batch(spark: SparkSession, responses: DataFrame, batch_id: int, table_path: str, report_path: str) -> None:
     classified = classify_responses(responses)
     write_batch(ingest_report(classified), report_path, batch_id)
-    records = shipment_records(classified)
-    earlier = rows_before(spark, table_path, batch_id)
-    prev = None
-    if earlier is not None:
-        touched = records.select("shipment_id").distinct()
-        prev = current_state(earlier.join(touched, "shipment_id", "left_semi"), ["shipment_id"])
-    write_batch(apply_shipments(prev, records), table_path, batch_id)
+    merge_into_state(spark, table_path, batch_id, ["shipment_id"], shipment_records(classified), apply_shipments)
 
 
 def start_shipment_stream(spark: SparkSession, landing: str, table_path: str, report_path: str, checkpoint: str,
@@ -45,4 +39,4 @@ def start_shipment_stream(spark: SparkSession, landing: str, table_path: str, re
 
 
 def read_shipments(spark: SparkSession, table_path: str) -> DataFrame:
-    return current_state(spark.read.parquet(table_path), ["shipment_id"]).select(*SHIPMENT_COLUMNS)
+    return read_state(spark, table_path, ["shipment_id"]).select(*SHIPMENT_COLUMNS)
