@@ -58,25 +58,24 @@ def match_appointments(loads: DataFrame, appointments: DataFrame) -> DataFrame:
     """Every active appointment row of the load's trailer scheduled at or after pickup.
 
     A left range join: equality on trailer plus a residual ``>=``, planned as
-    a hash join.  Loads that cannot match (NULL trailer or pickup) bypass the
-    join, so they never pile into the NULL-key partition.
+    a hash join.  Loads that cannot match (NULL trailer or pickup) get a
+    unique salted key instead of NULL, so they spread over all partitions
+    rather than piling into one; the join condition excludes them outright.
     """
     appts = appointments.where(F.col("status").isin(ACTIVE_STATUSES)).select(
         F.col("trailer_id").alias("_a_trailer"), "appointment_id", F.col("status").alias("appt_status"),
         "scheduled_datetime", "checkin_datetime")
     can_match = F.col("trailer_id").isNotNull() & F.col("pickup_date").isNotNull()
-    matchable = loads.where(can_match)
-    unmatched = loads.where(~can_match)
-    joined = matchable.join(
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in loads.columns]).cast("string"))
+    keyed = loads.withColumns({"_can_match": can_match,
+                               "_k": F.when(can_match, F.col("trailer_id")).otherwise(salt)})
+    joined = keyed.join(
         appts,
-        (matchable["trailer_id"] == appts["_a_trailer"])
-        & (appts["scheduled_datetime"] >= matchable["pickup_date"].cast("timestamp_ntz")),
+        keyed["_can_match"] & (keyed["_k"] == appts["_a_trailer"])
+        & (appts["scheduled_datetime"] >= keyed["pickup_date"].cast("timestamp_ntz")),
         "left",
-    ).drop("_a_trailer")
-    empty = [F.lit(None).cast(t).alias(c) for c, t in
-             [("appointment_id", "string"), ("appt_status", "string"),
-              ("scheduled_datetime", "timestamp_ntz"), ("checkin_datetime", "timestamp_ntz")]]
-    return joined.unionByName(unmatched.select("*", *empty))
+    )
+    return joined.drop("_a_trailer", "_k", "_can_match")
 
 
 def earliest_appointment(matches: DataFrame) -> DataFrame:
