@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailhead.functions.text import strip_space
 from trailhead.functions.time import hours_between_truncated
 from trailhead.operators.sinks import replace_window, rows_absent_from, stage_and_publish
 from trailhead.operators.tables import path_exists, read_current
@@ -26,15 +27,16 @@ from trailhead.sources.carrier_feeds import (
     NORMALIZED_COLUMNS,
     FeedLayout,
     as_raw_dwell,
+    carrier_of,
     configured,
     consolidate_feeds,
     first_landings,
     loaded_on_dates,
     normalize_feed_rows,
     parse_feed_lines,
+    parse_pickup_date,
     tag_feed_lines,
 )
-from trailhead.functions.text import strip_space
 
 # Appointment statuses a load can still be matched to.
 ACTIVE_STATUSES = ["ARRIVED", "CHECKED_IN", "SCHEDULED", "NEW"]
@@ -181,7 +183,6 @@ def feed_reject_report(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_L
     One aggregation over the tagged lines; header lines keep header-only
     files in the report with zero counts.
     """
-    from trailhead.sources.carrier_feeds import parse_pickup_date
     tagged = tag_feed_lines(first_landings(lines), layouts)
     ok_carrier = F.col("carrier").isin(configured(layouts))
     six = F.col("is_data") & ok_carrier & (F.col("n_fields") == len(FEED_FIELDS))
@@ -203,7 +204,6 @@ def feed_reject_report(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_L
 def feed_duplicate_rows(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_LAYOUTS) -> DataFrame:
     """Per configured carrier and load date: files, re-landings, raw rows and
     distinct normalized rows."""
-    from trailhead.sources.carrier_feeds import carrier_of
     load_date = F.expr("try_to_date(regexp_extract(file_name, '([0-9]{8})', 1), 'yyyyMMdd')")
     files = (lines.groupBy("file_name").agg(F.count_distinct("landed_at").alias("_landings"))
                   .select(carrier_of(F.col("file_name")).alias("carrier_code"), load_date.alias("load_date"), "_landings")
