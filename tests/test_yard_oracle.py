@@ -34,6 +34,9 @@ CASES = [
     ("silent_facilities_with_missing", yard_checks.run_silent_facilities_with_missing,
      S.SILENT_FACILITIES_WITH_MISSING_SQL),
     ("inbound_dwell_by_facility", yard_checks.run_inbound_dwell_by_facility, S.INBOUND_DWELL_BY_FACILITY_SQL),
+    ("gate_feed_latency", yard_checks.run_gate_feed_latency, S.GATE_FEED_LATENCY_SQL),
+    ("carrier_appointment_punctuality", yard_checks.run_carrier_appointment_punctuality,
+     S.CARRIER_APPOINTMENT_PUNCTUALITY_SQL),
 ]
 
 

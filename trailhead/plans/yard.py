@@ -145,9 +145,11 @@ def facility_dimension(nodes: DataFrame, hourly: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- appointments
 
-def typed_appointments(appointments: DataFrame) -> DataFrame:
-    """All appointment versions with safe casts applied (no dedup)."""
+def typed_appointments(appointments: DataFrame, extra: list[Column] | None = None) -> DataFrame:
+    """All appointment versions with safe casts applied (no dedup); ``extra``
+    columns are carried along."""
     return appointments.select(
+        *(extra or []),
         "appointment_id", "facility_code", "carrier_code", "trailer_id", "status",
         safe_timestamp("arrival_datetime").alias("arrival_datetime"),
         safe_int("unit_count").alias("unit_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailhead.functions.casts import DECIMAL_PATTERN, INTEGER_PATTERN, TIMESTAMP_PATTERN
+from trailhead.functions.time import epoch_micros
 from trailhead.plans import yard
 from trailhead.plans.clock import day_offset, resolve_as_of
 from trailhead.session import read_table
@@ -275,6 +276,55 @@ def key_overlap(positions: DataFrame, events: DataFrame, first_day: str, last_da
     return out.withColumn("overlap", F.when(denom > 0, F.col("in_both") / denom).cast("double"))
 
 
+# --------------------------------------------------------------------------- feed health
+
+# Equipment numbers of gate reads that could not be attributed to a trailer.
+UNATTRIBUTED_EQUIPMENT = ["NOREAD", "UNKNOWN"]
+
+
+def gate_feed_latency(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per event day and region: how late and how duplicated gate scans arrive.
+
+    Rows are first reduced per event id (re-sent copies are identical), so
+    the day totals count events once and copies separately.  The lookback
+    of the visit lifecycle must cover the late tail measured here.
+    """
+    delay = (epoch_micros(F.col("recorded_at")) - epoch_micros(F.col("event_time"))) / 1_000_000
+    per_event = events.groupBy(F.to_date("event_time").alias("event_date"), "region_id", "event_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(delay).alias("_delay"),
+        F.max((F.col("equipment_number").isNull() | F.col("equipment_number").isin(UNATTRIBUTED_EQUIPMENT)).cast("int"))
+         .alias("_unattributed"),
+    )
+    return per_event.groupBy("event_date", "region_id").agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        (F.sum("_rows") - F.count(F.lit(1))).cast("long").alias("resent_copies"),
+        F.count_if(F.col("_delay") > late_after_seconds).cast("long").alias("late_events"),
+        F.round(F.max("_delay") / 3600, 2).alias("max_delay_hours"),
+        F.sum("_unattributed").cast("long").alias("unattributed_events"),
+    )
+
+
+def carrier_appointment_punctuality(appointments: DataFrame) -> DataFrame:
+    """Per carrier, over current appointment versions: how many arrived, and
+    how many arrived no later than the booked time (the stored schedule)."""
+    typed = yard.typed_appointments(appointments, extra=[F.col("scheduled_datetime").alias("booked_for")])
+    w = Window.partitionBy("appointment_id").orderBy(F.col("version").desc_nulls_last())
+    cur = typed.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1)
+    both = F.col("arrival_datetime").isNotNull() & F.col("booked_for").isNotNull()
+    late_s = (epoch_micros(F.col("arrival_datetime")) - epoch_micros(F.col("booked_for"))) / 1_000_000
+    agg = cur.groupBy("carrier_code").agg(
+        F.count(F.lit(1)).cast("long").alias("appointments"),
+        F.count_if(F.col("arrival_datetime").isNotNull()).cast("long").alias("arrived"),
+        F.count_if(both & (late_s <= 0)).cast("long").alias("on_time"),
+        F.count_if(both & (late_s > 0)).cast("long").alias("late"),
+        F.sum(F.when(both & (late_s > 0), late_s)).alias("_late_s"),
+    )
+    return agg.select("carrier_code", "appointments", "arrived", "on_time", "late",
+                      F.when(F.col("late") > 0, F.round(F.col("_late_s") / F.col("late") / 60, 2))
+                       .alias("mean_late_minutes"))
+
+
 # --------------------------------------------------------------------------- runs
 
 def _history(spark: SparkSession, base_dir: str, as_of: str | None) -> tuple[DataFrame, str]:
@@ -341,3 +391,11 @@ def run_key_overlap(spark: SparkSession, base_dir: str, as_of: str | None = None
     clock = resolve_as_of(spark, as_of)
     return key_overlap(read_table(spark, base_dir, "yard_positions_raw"), read_table(spark, base_dir, "gate_events"),
                        day_offset(clock, -30), day_offset(clock, -1))
+
+
+def run_gate_feed_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gate_feed_latency(read_table(spark, base_dir, "gate_events"))
+
+
+def run_carrier_appointment_punctuality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return carrier_appointment_punctuality(read_table(spark, base_dir, "inbound_appointments"))

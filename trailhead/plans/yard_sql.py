@@ -340,3 +340,32 @@ SELECT snapshot_date, facility_code, region, CAST(count(*) AS BIGINT) AS inbound
             / count(*) FILTER (WHERE yard_dwell_hours > 0) AS DOUBLE) AS mean_dwell_hours
 FROM ({YARD_HISTORY_APPEND_SQL}) WHERE inbound_check = 1 GROUP BY snapshot_date, facility_code, region
 """
+
+GATE_FEED_LATENCY_SQL = """
+WITH e AS (
+  SELECT CAST(event_time AS DATE) AS event_date, region_id, event_id, count(*) AS n,
+         max(epoch_us(recorded_at) - epoch_us(event_time)) / 1e6 AS delay,
+         max(CASE WHEN equipment_number IS NULL OR equipment_number IN ('NOREAD', 'UNKNOWN') THEN 1 ELSE 0 END) AS un
+  FROM gate_events GROUP BY ALL)
+SELECT event_date, region_id, CAST(count(*) AS BIGINT) AS events, CAST(sum(n) - count(*) AS BIGINT) AS resent_copies,
+       CAST(count(*) FILTER (WHERE delay > 3600) AS BIGINT) AS late_events,
+       round(max(delay) / 3600, 2) AS max_delay_hours, CAST(sum(un) AS BIGINT) AS unattributed_events
+FROM e GROUP BY event_date, region_id
+"""
+
+CARRIER_APPOINTMENT_PUNCTUALITY_SQL = f"""
+WITH t AS (
+  SELECT *, scheduled_datetime AS booked_for,
+         CASE WHEN regexp_full_match(arrival_datetime, {_TS_TEXT})
+              THEN try_cast(replace(arrival_datetime, 'T', ' ') AS TIMESTAMP) END AS arrival,
+         CASE WHEN regexp_full_match(trim(record_version), '-?[0-9]+\\.?[0-9]*')
+              THEN try_cast(trim(record_version) AS DOUBLE) END AS version
+  FROM inbound_appointments),
+c AS (SELECT *, (epoch_us(arrival) - epoch_us(booked_for)) / 1e6 AS late_s FROM t
+      WHERE version IS NOT DISTINCT FROM (SELECT max(version) FROM t t2 WHERE t2.appointment_id = t.appointment_id))
+SELECT carrier_code, CAST(count(*) AS BIGINT) AS appointments, CAST(count(arrival) AS BIGINT) AS arrived,
+       CAST(count(*) FILTER (WHERE late_s <= 0) AS BIGINT) AS on_time,
+       CAST(count(*) FILTER (WHERE late_s > 0) AS BIGINT) AS late,
+       round(sum(late_s) FILTER (WHERE late_s > 0) / count(*) FILTER (WHERE late_s > 0) / 60, 2) AS mean_late_minutes
+FROM c GROUP BY carrier_code
+"""
