@@ -65,3 +65,34 @@ def test_unbalanced_day_is_not_tracked(spark):
     kept = flow.join(passing, "metric_date", "left_semi")
     assert {r.metric_date.day for r in kept.collect()} == {1}
     assert kept.where(F.col("metric_date") == dt.date(2026, 12, 1)).count() == 4
+
+
+def test_shipment_sync_rerun_changes_nothing(spark, sf001):
+    from trailhead.plans import shipments
+
+    responses = read_table(spark, sf001, "api_responses")
+    folder = job_folder(spark, "ship-test")
+    early = responses.where(F.col("received_at") < TS(2026, 12, 15))
+    shipments.sync_shipments(spark, early, f"{folder}/t")
+    first, _ = shipments.sync_shipments(spark, responses, f"{folder}/t")
+    again, _ = shipments.sync_shipments(spark, early, f"{folder}/t")
+    cols = shipments.SHIPMENT_COLUMNS
+    assert sorted(map(tuple, first.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, again.select(*cols).collect()), key=repr)
+    assert again.select("shipment_id").distinct().count() == again.count()
+
+
+def test_window_replacement_on_disk(spark):
+    from trailhead.operators.sinks import read_window_table, replace_window_partitions
+
+    folder = job_folder(spark, "window-test")
+    target = f"{folder}/t"
+    d = dt.date
+    first = spark.createDataFrame([(1, d(2026, 12, 1)), (2, d(2026, 12, 26)), (3, d(2026, 12, 27)), (4, None)],
+                                  "id int, load_date date")
+    replace_window_partitions(spark, first, target, "load_date", "2026-12-01", f"{folder}/s1")
+    batch = spark.createDataFrame([(5, d(2026, 12, 27)), (6, d(2026, 12, 28))], "id int, load_date date")
+    replace_window_partitions(spark, batch, target, "load_date", "2026-12-24", f"{folder}/s2")
+    assert sorted(r.id for r in read_window_table(spark, target).collect()) == [1, 4, 5, 6]
+    replace_window_partitions(spark, batch, target, "load_date", "2026-12-24", f"{folder}/s3")
+    assert sorted(r.id for r in read_window_table(spark, target).collect()) == [1, 4, 5, 6]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhead.operators.tables import new_version_path, publish_version
+from trailhead.operators.tables import new_version_path, path_exists, publish_version
 
 
 def write_clustered(df: DataFrame, path: str, dist_key: str, sort_keys: list[str], mode: str = "errorifexists") -> None:
@@ -44,6 +44,42 @@ def replace_window(target: DataFrame, batch: DataFrame, date_col: str, since: st
     return keep.unionByName(batch.select(*target.columns))
 
 
+TOMBSTONE = "_tombstone"
+
+
+def replace_window_partitions(spark: SparkSession, batch: DataFrame, target: str, date_col: str, since: str,
+                              staging: str) -> None:
+    """Replace the target's rows dated ``>= since`` with ``batch`` on disk.
+
+    The batch is staged first.  The target is partitioned by ``date_col``
+    and written with dynamic partition overwrite, so a run rewrites only its
+    window, never the older history.  A window date that has old rows but no
+    new ones receives a single tombstone row, which makes the overwrite
+    replace that partition too; readers skip tombstones
+    (:func:`read_window_table`).  The dates are a bounded list of days.
+    """
+    batch.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.parquet(staging)
+    new_dates = {r[0] for r in staged.select(date_col).distinct().collect()}
+    old_dates = set()
+    if path_exists(spark, target):
+        old_dates = {r[0] for r in spark.read.parquet(target)
+                     .where(F.col(date_col) >= F.lit(since).cast("date")).select(date_col).distinct().collect()}
+    out = staged.withColumn(TOMBSTONE, F.lit(False))
+    emptied = sorted(d for d in old_dates - new_dates if d is not None)
+    if emptied:
+        marks = spark.createDataFrame([(d,) for d in emptied], f"{date_col} date")
+        fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in staged.schema.fields if f.name != date_col]
+        out = out.unionByName(marks.select(*fill, date_col, F.lit(True).alias(TOMBSTONE)))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(date_col).parquet(target))
+
+
+def read_window_table(spark: SparkSession, target: str) -> DataFrame:
+    """Rows of a table maintained by :func:`replace_window_partitions`."""
+    return spark.read.parquet(target).where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
+
+
 def upsert_by_sequence(
     target: DataFrame | None,
     batch: DataFrame,

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from trailhead.functions.text import strip_space
 from trailhead.functions.time import hours_between_truncated
-from trailhead.operators.sinks import replace_window, rows_absent_from, stage_and_publish
-from trailhead.operators.tables import path_exists, read_current
+from trailhead.operators.sinks import read_window_table, replace_window_partitions, rows_absent_from
+from trailhead.operators.tables import path_exists
 from trailhead.plans.clock import day_offset, resolve_as_of
 from trailhead.session import job_folder, read_table
 from trailhead.sources.carrier_feeds import (
@@ -268,20 +268,19 @@ class EnrichmentResult:
 
 
 def carrier_dwell_job(spark: SparkSession, loads: DataFrame, summary: DataFrame, appointments: DataFrame,
-                      as_of: str, target_base: str, days: int = 7,
+                      as_of: str, target: str, days: int = 7,
                       layouts: dict[str, FeedLayout] = FEED_LAYOUTS) -> EnrichmentResult:
     """Enrich the trailing window and replace it in the target.
 
-    The new window is computed and staged as part of the next table version;
-    the version is published only after it is fully written.  Alerts run on
-    the published data; a firing alert marks the run failed, data kept.
+    The new window is staged, then replaces the target's window partitions
+    (older and NULL-dated rows stay).  Alerts run on the written data; a
+    firing alert marks the run failed, data kept.
     """
     since = day_offset(as_of, -days)
     batch = enrich_carrier_dwell(match_appointments(recent_loads(loads, as_of, days), appointments), summary, as_of)
-    current = read_current(spark, target_base)
-    nxt = batch if current is None else replace_window(current, batch, "load_date", since)
-    stage_and_publish(spark, nxt.select(*ENRICHED_COLUMNS), target_base)
-    table = read_current(spark, target_base)
+    staging = job_folder(spark, "carrier_dwell_staging")
+    replace_window_partitions(spark, batch.select(*ENRICHED_COLUMNS), target, "load_date", since, staging)
+    table = read_window_table(spark, target).select(*ENRICHED_COLUMNS)
     window = table.where(F.col("load_date") >= F.lit(since).cast("date"))
     alerts = blank_destination_alerts(window, layouts)
     failed = alerts.where("alert").limit(1).count() > 0
@@ -335,11 +334,11 @@ def run_load_earliest_appointment(spark: SparkSession, base_dir: str, as_of: str
 
 
 def run_carrier_dwell_enrichment(spark: SparkSession, base_dir: str, as_of: str | None = None,
-                                 target_base: str | None = None) -> DataFrame:
+                                 target: str | None = None) -> DataFrame:
     clock = resolve_as_of(spark, as_of)
     res = carrier_dwell_job(spark, _loads(spark, base_dir), read_table(spark, base_dir, "load_summary"),
                             read_table(spark, base_dir, "inbound_appointments"), clock,
-                            target_base or job_folder(spark, "carrier_dwell_enriched"))
+                            target or f"{job_folder(spark, 'carrier_dwell')}/carrier_dwell_enriched")
     return res.batch
 
 
