@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trailhead.operators.changelog import merge_into_state, read_state, write_batch
 from trailhead.plans.shipments import SHIPMENT_COLUMNS, apply_shipments
 from trailhead.sources.api_payloads import classify_responses, ingest_report, shipment_records
+from trailhead.streaming.batches import with_cached
 
 API_RESPONSE_SCHEMA = "response_id bigint, carrier string, received_at timestamp_ntz, body string"
 
@@ -31,7 +32,7 @@ def start_shipment_stream(spark: SparkSession, landing: str, table_path: str, re
         reader = reader.option("maxFilesPerTrigger", max_files)
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, df, batch_id, table_path, report_path)
+        with_cached(df, lambda batch: upsert_batch(spark, batch, batch_id, table_path, report_path))
 
     responses = reader.parquet(landing).select("response_id", "carrier", "received_at", "body")
     w = responses.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
