@@ -155,20 +155,25 @@ def mid_leg_loads(loads: DataFrame) -> DataFrame:
 def join_key_audit(left: DataFrame, candidates: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
     """Match rate and fan-out of candidate keys.
 
-    ``candidates`` holds ``(name, left_col, right_df, right_col)``.  The right
-    side is reduced to per-key counts first (partial aggregate), so the join
-    is sized by distinct keys.
+    ``candidates`` holds ``(name, left_col, right_df, right_col)``.  Each
+    right side is reduced to per-key counts first (partial aggregate), so
+    every join is sized by distinct keys; the left side is scanned once and
+    joined to all candidates' counts before one aggregation.
     """
-    out = None
-    for name, lcol, right, rcol in candidates:
-        counts = right.where(F.col(rcol).isNotNull()).groupBy(F.col(rcol).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-        j = left.select(lcol).join(counts, left[lcol] == counts["_k"], "left")
-        agg = j.agg(
-            F.count(F.lit(1)).cast("long").alias("left_rows"),
-            F.count("_n").cast("long").alias("matched_rows"),
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("joined_rows"),
-        ).select(F.lit(name).alias("candidate"), "*")
-        out = agg if out is None else out.unionByName(agg)
+    rows = left.select(*{lcol for _, lcol, _, _ in candidates})
+    for i, (_, lcol, right, rcol) in enumerate(candidates):
+        counts = (right.where(F.col(rcol).isNotNull())
+                  .groupBy(F.col(rcol).alias(f"_k{i}")).agg(F.count(F.lit(1)).alias(f"_n{i}")))
+        rows = rows.join(counts, rows[lcol] == counts[f"_k{i}"], "left").drop(f"_k{i}")
+    stats = [F.count(F.lit(1)).cast("long").alias("left_rows")]
+    for i in range(len(candidates)):
+        stats += [F.count(f"_n{i}").cast("long").alias(f"_m{i}"),
+                  F.coalesce(F.sum(f"_n{i}"), F.lit(0)).cast("long").alias(f"_j{i}")]
+    agg = rows.agg(*stats)
+    per = F.array(*[F.struct(F.lit(name).alias("candidate"), F.col("left_rows"),
+                             F.col(f"_m{i}").alias("matched_rows"), F.col(f"_j{i}").alias("joined_rows"))
+                    for i, (name, _, _, _) in enumerate(candidates)])
+    out = agg.select(F.explode(per).alias("c")).select("c.*")
     return out.select(
         "candidate", "left_rows", "matched_rows", "joined_rows",
         F.when(F.col("left_rows") > 0, F.col("matched_rows") / F.col("left_rows")).cast("double").alias("match_rate"),

@@ -81,21 +81,20 @@ def _merge_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
     return islands.groupBy(*keys, "_island").agg(F.min("a").alias("a"), F.max("b").alias("b"))
 
 
-def _open_counts(ranges: DataFrame, cal: ShiftCalendar, group: list[str], name: str) -> DataFrame:
-    """Number of ranges covering each boundary, per ``group``: deltas, then a running sum."""
+def _open_counts(ranges: DataFrame, grid: DataFrame, cal: ShiftCalendar, group: list[str], name: str) -> DataFrame:
+    """Number of ranges covering each boundary of ``grid``, per ``group``.
+
+    Each range adds +1 at its start and -1 at its end; the deltas are
+    aggregated per boundary (partial aggregation, one row per boundary and
+    group), joined to the boundary grid and summed as a running total.
+    """
     deltas = (ranges.select(*group, F.col("a").alias("idx"), F.lit(1).alias("d"))
               .unionByName(ranges.select(*group, F.col("b").alias("idx"), F.lit(-1).alias("d")))
               .where(F.col("idx") < cal.size)
               .groupBy(*group, "idx").agg(F.sum("d").alias("d")))
     w = Window.partitionBy(*group).orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    return deltas.select(*group, "idx", F.sum("d").over(w).cast("long").alias(name))
-
-
-def _fill(grid: DataFrame, counts: DataFrame, group: list[str], name: str) -> DataFrame:
-    """Carry each running count forward to boundaries without a change."""
-    j = grid.join(counts, group + ["idx"], "left")
-    w = Window.partitionBy(*group).orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
-    return j.withColumn(name, F.coalesce(F.last(name, ignorenulls=True).over(w), F.lit(0)).cast("long"))
+    j = grid.join(deltas, group + ["idx"], "left")
+    return j.select(*group, "idx", F.coalesce(F.sum("d").over(w), F.lit(0)).cast("long").alias(name))
 
 
 def open_cases_at(spells: DataFrame, cal: ShiftCalendar) -> DataFrame:
@@ -104,8 +103,8 @@ def open_cases_at(spells: DataFrame, cal: ShiftCalendar) -> DataFrame:
     spell_ranges = _ranges(s, cal, ["case_id"])
     case_ranges = _merge_ranges(spell_ranges, ["case_id"])
     grid = cal.frame(spells.sparkSession)
-    spells_open = _fill(grid, _open_counts(spell_ranges, cal, [], "open_spells"), [], "open_spells")
-    cases_open = _fill(grid, _open_counts(case_ranges, cal, [], "open_cases"), [], "open_cases")
+    spells_open = _open_counts(spell_ranges, grid, cal, [], "open_spells")
+    cases_open = _open_counts(case_ranges, grid, cal, [], "open_cases")
     return spells_open.join(cases_open, "idx").select(
         cal.at_time(F.col("idx")).alias("at_time"), "open_spells", "open_cases").orderBy("at_time")
 
@@ -119,7 +118,7 @@ def shift_flow(spells: DataFrame, cal: ShiftCalendar) -> DataFrame:
     s = clean_spells(spells)
     ranges = _ranges(s, cal, ["case_id"])
     grid = cal.frame(spells.sparkSession)
-    open_at = _fill(grid, _open_counts(ranges, cal, [], "open"), [], "open")
+    open_at = _open_counts(ranges, grid, cal, [], "open")
     opened = s.select(cal.ceil_index(F.col("opened_at")).alias("idx")).groupBy("idx").agg(F.count(F.lit(1)).alias("new"))
     closed = (s.where(F.col("closed_at").isNotNull()).select(cal.ceil_index(F.col("closed_at")).alias("idx"))
                .groupBy("idx").agg(F.count(F.lit(1)).alias("resolved")))
@@ -159,9 +158,8 @@ def queue_snapshot(spells: DataFrame, cal: ShiftCalendar, queues: list[str] = QU
     """Distinct cases open at 06:00 per date and queue; 0 when none."""
     s = clean_spells(spells).where(F.col("queue").isNotNull())
     ranges = _merge_ranges(_ranges(s, cal, ["queue", "case_id"]), ["queue", "case_id"])
-    counts = _open_counts(ranges, cal, ["queue"], "open_count")
     grid = cal.frame(spells.sparkSession).select("idx", F.explode(F.array(*[F.lit(q) for q in queues])).alias("queue"))
-    filled = _fill(grid, counts, ["queue"], "open_count")
+    filled = _open_counts(ranges, grid, cal, ["queue"], "open_count")
     return filled.where(F.col("idx") % 2 == 0).select(
         cal.date_of(F.col("idx")).alias("snapshot_date"), F.col("queue").alias("section"),
         F.col("open_count").cast("int").alias("open_count"))
