@@ -203,3 +203,28 @@ def test_open_cases_merge_overlapping_spells(spark):
     assert got == [(2, 1), (2, 1), (1, 1), (1, 1)]
     flow = {r.metric: r.value for r in shifts.shift_flow(spells, cal).collect() if r.metric_date.day == 1}
     assert flow == {"SOS": 2, "New": 0, "Resolved": 0, "EOS": 2}
+
+
+def test_typed_csv_reader(spark, tmp_path):
+    from trailhead.sources.report_csv import read_typed_csv
+
+    # Made-up report extract with whole, fractional, exponent and text cells.
+    (tmp_path / "r.csv").write_text("node,week,value,note\nA1,49,12.5,ok\nB2, 50 ,1e3,nan\nC3,x,,7\n")
+    rows = read_typed_csv(spark, str(tmp_path / "r.csv")).collect()
+    assert [r.week.kind for r in rows] == ["int", "int", "text"]
+    assert rows[1].week.int_value == 50
+    assert (rows[0].value.kind, rows[0].value.float_value) == ("float", 12.5)
+    assert (rows[1].value.kind, rows[1].value.int_value) == ("int", 1000)
+    assert rows[1].note.kind == "text" and rows[2].note.int_value == 7
+    assert rows[2].value.kind is None
+
+
+def test_snapshot_options_widen_fallback_and_inbound(spark, sf001):
+    inputs = yard.load_yard_inputs(spark, sf001)
+    clock = "2026-12-31 00:00:00"
+    base = yard.yard_snapshot(**inputs, as_of=clock)
+    wide = yard.yard_snapshot(**inputs, as_of=clock, fallback_on_miss=True, inbound_from_fallback=True)
+    assert wide.count() == base.count()
+    assert wide.where(F.col("appointment_status").isNotNull()).count() >= base.where(
+        F.col("appointment_status").isNotNull()).count()
+    assert wide.agg(F.sum("inbound_check")).first()[0] >= base.agg(F.sum("inbound_check")).first()[0]

@@ -293,13 +293,18 @@ def yard_snapshots(
     positions: DataFrame,
     runs: list[SnapshotRun],
     extra_columns: bool = False,
+    fallback_on_miss: bool = False,
+    inbound_from_fallback: bool = False,
 ) -> DataFrame:
     """Snapshots for one or more runs in a single plan (rows may repeat).
 
     Facilities and appointments do not depend on the run and are planned
-    once; positions and gate events are tagged with their runs.  The fallback
-    appointment is used only when the position's appointment id IS NULL, and
-    the inbound flag reads the primary appointment's status.
+    once; positions and gate events are tagged with their runs.  By default
+    the fallback appointment is used only when the position's appointment id
+    IS NULL, and the inbound flag reads the primary appointment's status, as
+    the published snapshot does.  ``fallback_on_miss`` also falls back when
+    a non-NULL id matches no appointment; ``inbound_from_fallback`` lets the
+    fallback's status count for the inbound flag.
     """
     facilities = facility_dimension(nodes, hourly)
     current = current_appointments(appointments)
@@ -321,12 +326,16 @@ def yard_snapshots(
         F.col("trailer_id").alias("_f_trailer"), F.col("carrier_code").alias("_f_carrier"),
         F.col("status").alias("_f_status"), F.col("unit_count").alias("_f_units"),
     )
+    use_fallback = pos["appointment_id"].isNull()
+    if fallback_on_miss:
+        use_fallback = use_fallback | p["_p_id"].isNull()
     j = (pos.join(d, (pos[RUN] == d["_d_run"]) & (pos["equipment_visit_id"] == d["_d_visit"]), "left")
             .join(p, pos["appointment_id"] == p["_p_id"], "left")
-            .join(fb, pos["appointment_id"].isNull() & (pos["trailer_id"] == fb["_f_trailer"]), "left"))
+            .join(fb, use_fallback & (pos["trailer_id"] == fb["_f_trailer"]), "left"))
 
+    status = F.coalesce("_p_status", "_f_status") if inbound_from_fallback else F.col("_p_status")
     inbound = (
-        F.col("_p_status").isin(INBOUND_STATUSES)
+        status.isin(INBOUND_STATUSES)
         & (F.col("visit_reason").isNull() | (F.lower("visit_reason") != "outbound"))
         & (F.col("is_empty").isNull() | (F.lower("is_empty") != "true"))
     )
@@ -361,9 +370,11 @@ def yard_snapshot(
     positions: DataFrame,
     as_of: str,
     extra_columns: bool = False,
+    **options: bool,
 ) -> DataFrame:
     """The 16-column live yard snapshot at ``as_of`` (rows may repeat; see the key audit)."""
-    return yard_snapshots(nodes, hourly, appointments, events, positions, [SnapshotRun(as_of)], extra_columns)
+    return yard_snapshots(nodes, hourly, appointments, events, positions, [SnapshotRun(as_of)], extra_columns,
+                          **options)
 
 
 def load_yard_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
