@@ -214,6 +214,28 @@ def tracker_trends(tracker: DataFrame) -> DataFrame:
                       (F.col("value") - F.col("_prev_week")).alias("week_change"))
 
 
+def case_resolution_by_queue(spells: DataFrame, as_of: str, stale_days: int = 7) -> DataFrame:
+    """Per queue: spells, closed spells, resolution hours, long-open spells and reopened cases.
+
+    Open spells older than ``stale_days`` at ``as_of`` are the queue's backlog
+    risk; a case with a second spell was reopened.
+    """
+    s = clean_spells(spells)
+    hours = (epoch_micros(F.col("closed_at")) - epoch_micros(F.col("opened_at"))) / 3_600_000_000
+    clock = F.lit(as_of).cast("timestamp_ntz")
+    stale = (F.col("opened_at") <= clock) & (F.col("closed_at").isNull() | (F.col("closed_at") > clock)) \
+        & (F.col("opened_at") < F.timestamp_add("DAY", F.lit(-stale_days), clock))
+    agg = s.groupBy("queue").agg(
+        F.count(F.lit(1)).cast("long").alias("spells"),
+        F.count("closed_at").cast("long").alias("closed_spells"),
+        F.round(F.avg(hours), 2).alias("mean_resolution_hours"),
+        F.round(F.max(hours), 2).alias("max_resolution_hours"),
+        F.count_if(stale).cast("long").alias("open_over_limit"),
+        F.count_distinct(F.when(F.col("spell_no") > 1, F.col("case_id"))).cast("long").alias("reopened_cases"),
+    )
+    return agg
+
+
 # --------------------------------------------------------------------------- runs
 
 def calendar_for(as_of: str, days: int = 30) -> ShiftCalendar:
@@ -263,3 +285,7 @@ def run_shift_tracker(spark: SparkSession, base_dir: str, as_of: str | None = No
 
 def run_tracker_trends(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
     return tracker_trends(_tracker(spark, base_dir, as_of))
+
+
+def run_case_resolution_by_queue(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
+    return case_resolution_by_queue(_spells(spark, base_dir), resolve_as_of(spark, as_of))

@@ -60,3 +60,14 @@ FROM t
 LEFT JOIN t d ON d.section = t.section AND d.metric = t.metric AND d.metric_date = t.metric_date - INTERVAL 1 DAY
 LEFT JOIN t w ON w.section = t.section AND w.metric = t.metric AND w.metric_date = t.metric_date - INTERVAL 7 DAY
 """
+
+CASE_RESOLUTION_BY_QUEUE_SQL = f"""
+WITH s AS ({_SPELLS}), h AS (SELECT *, (epoch_us(closed_at) - epoch_us(opened_at)) / 3.6e9 AS hrs FROM s)
+SELECT queue, CAST(count(*) AS BIGINT) AS spells, CAST(count(closed_at) AS BIGINT) AS closed_spells,
+       round(avg(hrs), 2) AS mean_resolution_hours, round(max(hrs), 2) AS max_resolution_hours,
+       CAST(count(*) FILTER (WHERE opened_at <= TIMESTAMP '2026-12-31 00:00:00'
+                            AND (closed_at IS NULL OR closed_at > TIMESTAMP '2026-12-31 00:00:00')
+                            AND opened_at < TIMESTAMP '2026-12-24 00:00:00') AS BIGINT) AS open_over_limit,
+       CAST(count(DISTINCT case_id) FILTER (WHERE spell_no > 1) AS BIGINT) AS reopened_cases
+FROM h GROUP BY queue
+"""

@@ -49,3 +49,17 @@ o AS (SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY received_at
 SELECT f.shipment_id, f.carrier, f.origin, f.destination, l.status, l.eta, l.received_at AS updated_at
 FROM (SELECT * FROM o WHERE first_rn = 1) f JOIN (SELECT * FROM o WHERE last_rn = 1) l USING (shipment_id)
 """
+
+SHIPMENT_ETA_SLIP_SQL = f"""
+WITH r AS (SELECT * FROM ({SHIPMENT_RECORDS_SQL}) WHERE eta IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY received_at, response_id, record_no) AS f,
+             row_number() OVER (PARTITION BY shipment_id ORDER BY received_at DESC, response_id DESC, record_no DESC) AS l
+      FROM r),
+g AS (SELECT shipment_id, count(*) AS eta_reports, count(DISTINCT eta) - 1 AS eta_revisions,
+             max(eta) FILTER (WHERE f = 1) AS first_eta, max(eta) FILTER (WHERE l = 1) AS last_eta
+      FROM o GROUP BY shipment_id)
+SELECT shipment_id, CAST(eta_reports AS BIGINT) AS eta_reports, CAST(eta_revisions AS BIGINT) AS eta_revisions,
+       first_eta, last_eta,
+       CAST(((s + CASE WHEN s < 0 THEN -18 ELSE 18 END) // 36) AS DOUBLE) / 100.0 AS slip_hours
+FROM (SELECT *, date_diff('second', date_trunc('second', first_eta), date_trunc('second', last_eta)) AS s FROM g)
+"""
