@@ -189,7 +189,9 @@ FLOORED_MEAN_DWELL_SQL = f"""
 SELECT facility_code, CAST(count(*) AS BIGINT) AS trailer_rows,
        CAST(count(yard_dwell_hours) AS BIGINT) AS dwell_rows,
        CAST(count(*) FILTER (WHERE yard_dwell_hours < 0) AS BIGINT) AS negative_rows,
-       CAST(sum(CAST(greatest(0, yard_dwell_hours) AS DECIMAL(20, 2))) / count(yard_dwell_hours) AS DOUBLE) AS mean_dwell_hours
+       CASE WHEN count(yard_dwell_hours) > 0
+            THEN CAST(sum(CAST(greatest(0, yard_dwell_hours) AS DECIMAL(20, 2))) FILTER (WHERE yard_dwell_hours IS NOT NULL)
+                      / count(yard_dwell_hours) AS DOUBLE) END AS mean_dwell_hours
 FROM ({YARD_SNAPSHOT_SQL}) GROUP BY facility_code
 """
 
