@@ -432,6 +432,16 @@ def build_yard_history(spark: SparkSession, inputs: dict[str, DataFrame], histor
     return spark.read.parquet(history_path).select(*SNAPSHOT_COLUMNS)
 
 
+def history_plan(inputs: dict[str, DataFrame], run_clocks: list[str]) -> DataFrame:
+    """The history's content for ``run_clocks`` as one lazy plan (nothing written).
+
+    Checks that only read the history can start from this instead of a stored
+    copy; the rows equal those :func:`build_yard_history` writes.
+    """
+    runs = [SnapshotRun(c, seen_before_clock=True) for c in run_clocks]
+    return yard_snapshots(**inputs, runs=runs).select(*SNAPSHOT_COLUMNS)
+
+
 def history_clocks(as_of: str, days: int = 5) -> list[str]:
     end = as_of_datetime(as_of)
     return [(end - dt.timedelta(days=days - 1 - i)).isoformat(sep=" ") for i in range(days)]

@@ -328,8 +328,9 @@ def carrier_appointment_punctuality(appointments: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- runs
 
 def _history(spark: SparkSession, base_dir: str, as_of: str | None) -> tuple[DataFrame, str]:
+    """The daily history over the five days before the clock, planned from the sources."""
     clock = resolve_as_of(spark, as_of)
-    return yard.run_yard_history(spark, base_dir, clock), clock
+    return yard.history_plan(yard.load_yard_inputs(spark, base_dir), yard.history_clocks(clock)), clock
 
 
 def run_processed_trailers(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
