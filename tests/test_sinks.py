@@ -96,3 +96,19 @@ def test_window_replacement_on_disk(spark):
     assert sorted(r.id for r in read_window_table(spark, target).collect()) == [1, 4, 5, 6]
     replace_window_partitions(spark, batch, target, "load_date", "2026-12-24", f"{folder}/s3")
     assert sorted(r.id for r in read_window_table(spark, target).collect()) == [1, 4, 5, 6]
+
+
+def test_consolidation_in_runs_equals_one_run(spark, sf001):
+    from trailhead.plans import carriers
+    from trailhead.sources.carrier_feeds import consolidate_feeds
+
+    lines = read_table(spark, sf001, "carrier_feed_lines")
+    base = f"{job_folder(spark, 'consolidate-test')}/feeds"
+    carriers.consolidate_new_files(spark, lines.where(F.col("landed_at") < TS(2026, 12, 15)), base)
+    carriers.consolidate_new_files(spark, lines, base)
+    rows = carriers.consolidate_new_files(spark, lines, base)
+    expected = consolidate_feeds(lines)[0]
+    assert rows.count() == expected.count()
+    assert rows.exceptAll(expected).count() == 0 and expected.exceptAll(rows).count() == 0
+    ledger = spark.read.parquet(f"{base}/loaded_files")
+    assert ledger.count() == ledger.select("file_name").distinct().count()

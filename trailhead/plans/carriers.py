@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from trailhead.functions.text import strip_space
 from trailhead.functions.time import hours_between_truncated
+from trailhead.operators.changelog import next_batch_id, rows_before, write_batch
 from trailhead.operators.sinks import read_window_table, replace_window_partitions, rows_absent_from
-from trailhead.operators.tables import path_exists
 from trailhead.plans.clock import day_offset, resolve_as_of
 from trailhead.session import job_folder, read_table
 from trailhead.sources.carrier_feeds import (
@@ -229,39 +229,45 @@ def feed_duplicate_rows(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_
 
 # --------------------------------------------------------------------------- jobs
 
-@dataclass
-class ConsolidationResult:
-    rows: DataFrame
-    quarantine: DataFrame
-    new_files: DataFrame
-
+def load_new_files(spark: SparkSession, lines: DataFrame, batch_id: int, target_base: str,
+                   layouts: dict[str, FeedLayout] = FEED_LAYOUTS) -> None:
+    """Load every file name not loaded by an earlier batch into the raw dwell table.
 
-def consolidate_new_files(spark: SparkSession, lines: DataFrame, target_base: str,
-                          layouts: dict[str, FeedLayout] = FEED_LAYOUTS) -> ConsolidationResult:
-    """Load every file name not loaded before into the raw dwell table.
-
-    ``target_base`` holds three tables: ``raw_dwell`` (appended),
+    ``target_base`` holds three tables, each written as batch ``batch_id``'s
+    partition (so a retried batch rewrites exactly what it wrote before):
+    ``raw_dwell`` (canonical rows, also partitioned by load date),
     ``quarantine`` (rejected lines with a reason) and ``loaded_files`` (the
-    ledger of file names).  Exact repeats already in the raw dwell table for
-    the same (carrier, load date) are not added again.  The ledger is written
-    last, so a failed run is retried in full.
+    ledger of file names and the landing that was loaded).  Only each new
+    file's earliest landing is read, and exact repeats of rows already loaded
+    for the same carrier and load date are not added again; that check reads
+    only the batch's load-date partitions.
     """
     ledger_path, raw_path, q_path = (f"{target_base}/loaded_files", f"{target_base}/raw_dwell",
                                      f"{target_base}/quarantine")
-    firsts = first_landings(lines)
-    if path_exists(spark, ledger_path):
-        firsts = firsts.join(spark.read.parquet(ledger_path), "file_name", "left_anti")
+    loaded = rows_before(spark, ledger_path, batch_id)
+    fresh = lines if loaded is None else lines.join(loaded.select("file_name"), "file_name", "left_anti")
+    firsts = first_landings(fresh)
     rows, quarantine = normalize_feed_rows(parse_feed_lines(firsts, layouts), layouts)
     batch = rows.select(*NORMALIZED_COLUMNS).distinct()
-    if path_exists(spark, raw_path):
-        batch = rows_absent_from(batch, loaded_on_dates(spark.read.parquet(raw_path), batch), NORMALIZED_COLUMNS)
-    as_raw_dwell(batch).write.mode("append").partitionBy("load_date").parquet(raw_path)
-    quarantine.select("file_name", "landed_at", "line_no", "carrier", "n_fields", "reject_reason") \
-        .write.mode("append").parquet(q_path)
-    new_files = firsts.select("file_name").distinct()
-    new_files.write.mode("append").parquet(ledger_path)
-    return ConsolidationResult(spark.read.parquet(raw_path).select(*NORMALIZED_COLUMNS),
-                               spark.read.parquet(q_path), spark.read.parquet(ledger_path))
+    earlier = rows_before(spark, raw_path, batch_id)
+    if earlier is not None:
+        batch = rows_absent_from(batch, loaded_on_dates(earlier, batch), NORMALIZED_COLUMNS)
+    write_batch(as_raw_dwell(batch), raw_path, batch_id, ("load_date",))
+    write_batch(quarantine.select("file_name", "landed_at", "line_no", "carrier", "n_fields", "reject_reason"),
+                q_path, batch_id)
+    write_batch(firsts.select("file_name", "landed_at").distinct(), ledger_path, batch_id)
+
+
+def read_loaded_rows(spark: SparkSession, target_base: str) -> DataFrame:
+    """Canonical rows loaded so far into ``target_base``."""
+    return spark.read.parquet(f"{target_base}/raw_dwell").select(*NORMALIZED_COLUMNS)
+
+
+def consolidate_new_files(spark: SparkSession, lines: DataFrame, target_base: str,
+                          layouts: dict[str, FeedLayout] = FEED_LAYOUTS) -> DataFrame:
+    """One consolidation run over the landed lines; returns all rows loaded so far."""
+    load_new_files(spark, lines, next_batch_id(spark, f"{target_base}/loaded_files"), target_base, layouts)
+    return read_loaded_rows(spark, target_base)
 
 
 @dataclass
@@ -309,7 +315,7 @@ def run_carrier_feed_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_carrier_feed_normalize(spark: SparkSession, base_dir: str, target_base: str | None = None) -> DataFrame:
     base = target_base or job_folder(spark, "carrier_feeds")
-    return consolidate_new_files(spark, read_table(spark, base_dir, "carrier_feed_lines"), base).rows
+    return consolidate_new_files(spark, read_table(spark, base_dir, "carrier_feed_lines"), base)
 
 
 def run_feed_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
