@@ -526,7 +526,7 @@ def run_yard_snapshot_wide(spark: SparkSession, base_dir: str, as_of: str | None
                 .join(occupancy, (snap["facility_code"] == occupancy["_occ_facility"])
                       & (snap["snapshot_date"] == occupancy["snapshot_date"]), "left")
                 .drop("_dest", "_occ_facility").drop(occupancy["snapshot_date"]))
-    return wide
+    return wide.select(*SNAPSHOT_COLUMNS, *[c for c in wide.columns if c not in SNAPSHOT_COLUMNS])
 
 
 def run_yard_history(spark: SparkSession, base_dir: str, as_of: str | None = None,
