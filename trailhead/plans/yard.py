@@ -198,16 +198,18 @@ class SnapshotRun:
 def _position_runs(positions: DataFrame, runs: list[SnapshotRun]) -> DataFrame:
     """Tag each ping with the runs whose newest day it belongs to.
 
-    A run's newest day is the date of the newest ping it can see, found with
-    a scalar subquery before any other filter (Spark merges the subqueries
-    into one scan).  When two runs share a newest day, only the later one is
+    A run's newest day is the date of the newest ping it can see; all runs'
+    days come from one scalar subquery (one scan of the timestamp column)
+    evaluated before any other filter.  When two runs share a newest day, only the later one is
     kept, as a re-run of that day would replace the earlier one.
     """
     ts = F.col("updated_timestamp")
-    days = []
+    newest = []
     for run in runs:
         seen = ts < _ts(run.clock) if run.seen_before_clock else F.lit(True)
-        days.append(positions.select(F.to_date(F.max(F.when(seen, ts)))).scalar())
+        newest.append(F.to_date(F.max(F.when(seen, ts))))
+    all_days = positions.select(F.array(*newest)).scalar()
+    days = [all_days[k] for k in range(len(runs))]
     tags = []
     for k, run in enumerate(runs):
         later_same_day = F.lit(False)
