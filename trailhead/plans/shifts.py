@@ -185,15 +185,20 @@ def tracker_run(spark: SparkSession, spells: DataFrame, cal: ShiftCalendar, snap
     (keyed on section, metric, date).  A date appends all four rows or none.
     Returns the rows that were (or, on a dry run, would be) appended.
     """
-    store_queue_snapshot(spark, queue_snapshot(spells, cal), snapshot_path, dry_run)
-    flow = shift_flow(spells, cal)
-    passing = balance_check(flow).where("passed").select("metric_date")
-    rows = flow.join(passing, "metric_date", "left_semi").select("section", "metric", "metric_date", "value")
-    if path_exists(spark, tracker_path):
-        rows = rows_absent_from(rows, spark.read.parquet(tracker_path), ["section", "metric", "metric_date"])
-    if not dry_run:
-        rows.write.mode("append").parquet(tracker_path)
-    return rows
+    # The cleaned spells feed the snapshot, the flow and the gate; cache them for this run.
+    clean = clean_spells(spells).persist()
+    try:
+        store_queue_snapshot(spark, queue_snapshot(clean, cal), snapshot_path, dry_run)
+        flow = shift_flow(clean, cal)
+        passing = balance_check(flow).where("passed").select("metric_date")
+        rows = flow.join(passing, "metric_date", "left_semi").select("section", "metric", "metric_date", "value")
+        if path_exists(spark, tracker_path):
+            rows = rows_absent_from(rows, spark.read.parquet(tracker_path), ["section", "metric", "metric_date"])
+        if not dry_run:
+            rows.write.mode("append").parquet(tracker_path)
+        return rows
+    finally:
+        clean.unpersist()
 
 
 def tracker_trends(tracker: DataFrame) -> DataFrame:
