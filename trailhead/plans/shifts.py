@@ -114,20 +114,32 @@ def shift_flow(spells: DataFrame, cal: ShiftCalendar) -> DataFrame:
 
     New and Resolved count spells whose open/close time falls in
     ``(06:00, 18:00]``, i.e. whose first boundary at or after it is the 18:00.
+    Opens, closes and the open-count deltas are one aggregation per boundary;
+    a running sum over the calendar gives the open counts, and one grouping
+    per date folds the 06:00 and 18:00 boundaries into the four metrics.
     """
     s = clean_spells(spells)
-    ranges = _ranges(s, cal, ["case_id"])
-    grid = cal.frame(spells.sparkSession)
-    open_at = _open_counts(ranges, grid, cal, [], "open")
-    opened = s.select(cal.ceil_index(F.col("opened_at")).alias("idx")).groupBy("idx").agg(F.count(F.lit(1)).alias("new"))
-    closed = (s.where(F.col("closed_at").isNotNull()).select(cal.ceil_index(F.col("closed_at")).alias("idx"))
-               .groupBy("idx").agg(F.count(F.lit(1)).alias("resolved")))
-    day = open_at.where(F.col("idx") % 2 == 0).select(F.floor(F.col("idx") / 2).alias("k"), F.col("open").alias("SOS"))
-    eve = open_at.where(F.col("idx") % 2 == 1).select(F.floor(F.col("idx") / 2).alias("k"), F.col("open").alias("EOS"))
-    new = opened.where(F.col("idx") % 2 == 1).select(F.floor(F.col("idx") / 2).alias("k"), F.col("new").alias("New"))
-    res = closed.where(F.col("idx") % 2 == 1).select(F.floor(F.col("idx") / 2).alias("k"), F.col("resolved").alias("Resolved"))
-    wide = day.join(eve, "k").join(new, "k", "left").join(res, "k", "left")
-    wide = wide.select("k", *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in FLOW_METRICS])
+    a = cal.ceil_index(F.col("opened_at"))
+    b = F.when(F.col("closed_at").isNull(), F.lit(cal.size).cast("long")).otherwise(cal.ceil_index(F.col("closed_at")))
+    marks = s.select(a.alias("a"), b.alias("b"), F.col("closed_at").isNotNull().alias("closed"))
+    zero = F.lit(0)
+    events = (marks.select(F.col("a").alias("idx"), F.when(F.col("a") < F.col("b"), 1).otherwise(0).alias("d"),
+                           F.lit(1).alias("opened"), zero.alias("resolved"))
+              .unionByName(marks.select(F.col("b").alias("idx"), F.when(F.col("a") < F.col("b"), -1).otherwise(0).alias("d"),
+                                        zero.alias("opened"), F.col("closed").cast("int").alias("resolved")))
+              .where(F.col("idx") < cal.size)
+              .groupBy("idx").agg(F.sum("d").alias("d"), F.sum("opened").alias("opened"),
+                                  F.sum("resolved").alias("resolved")))
+    w = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+    per_idx = cal.frame(spells.sparkSession).join(events, "idx", "left").select(
+        "idx", F.coalesce(F.sum("d").over(w), zero).alias("open"),
+        F.coalesce("opened", zero).alias("opened"), F.coalesce("resolved", zero).alias("resolved"))
+    evening = F.col("idx") % 2 == 1
+    wide = per_idx.groupBy(F.floor(F.col("idx") / 2).alias("k")).agg(
+        F.max(F.when(~evening, F.col("open"))).cast("long").alias("SOS"),
+        F.max(F.when(evening, F.col("opened"))).cast("long").alias("New"),
+        F.max(F.when(evening, F.col("resolved"))).cast("long").alias("Resolved"),
+        F.max(F.when(evening, F.col("open"))).cast("long").alias("EOS"))
     long = wide.unpivot("k", FLOW_METRICS, "metric", "value")
     return long.select(F.lit(SECTION).alias("section"), "metric",
                        cal.date_of(F.col("k") * 2).alias("metric_date"), "value")
