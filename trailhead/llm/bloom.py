@@ -8,10 +8,11 @@ changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -51,11 +52,30 @@ def _add(once: np.ndarray, twice: np.ndarray, positions: np.ndarray) -> None:
     once[touched] |= new
 
 
-def key_filter(keys: DataFrame, count: int, repeated: bool = False) -> Callable[[Column], Column]:
-    """A column function that tells whether a 64-bit key may be among ``keys``.
+class KeyFilter:
+    """Tells whether 64-bit keys may be held; usable in tasks (``holds``) and on columns (by calling it)."""
+
+    def __init__(self, held: Broadcast, bits: int):
+        self.held, self.bits = held, bits
+
+    def holds(self, keys: pa.Array) -> np.ndarray:
+        positions = bit_positions(keys.fill_null(0).to_numpy(zero_copy_only=False), self.bits)
+        found = (self.held.value[positions >> 3] >> (positions & 7).astype(np.uint8) & 1).all(axis=0)
+        return found & keys.is_valid().to_numpy(zero_copy_only=False)
+
+    def __call__(self, key: Column | str) -> Column:
+        def may_hold(asked: pa.Array) -> pa.Array:
+            return pa.array(self.holds(asked))
+
+        may_hold.__annotations__ = {"asked": pa.Array, "return": pa.Array}
+        return arrow_udf(may_hold, BooleanType())(key)
+
+
+def key_filter(keys: DataFrame, count: int, repeated: bool = False) -> KeyFilter:
+    """A filter that tells whether a 64-bit key may be among ``keys``.
 
     ``keys`` has one long column; ``count`` is about its number of rows.  With
-    ``repeated`` the function tells whether the key may occur more than once.
+    ``repeated`` the filter tells whether the key may occur more than once.
     Null keys are not held, and asking for one gives false.
     """
     bits = filter_bits(count)
@@ -89,15 +109,7 @@ def key_filter(keys: DataFrame, count: int, repeated: bool = False) -> Callable[
     held = np.zeros(bits // 8, np.uint8)
     for piece, part in pieces.toLocalIterator():
         held[piece * PIECE:(piece + 1) * PIECE] = np.frombuffer(part, np.uint8)
-    shared = keys.sparkSession.sparkContext.broadcast(held)
-
-    def may_hold(asked: pa.Array) -> pa.Array:
-        positions = bit_positions(asked.fill_null(0).to_numpy(zero_copy_only=False), bits)
-        found = (shared.value[positions >> 3] >> (positions & 7).astype(np.uint8) & 1).all(axis=0)
-        return pa.array(found & asked.is_valid().to_numpy(zero_copy_only=False))
-
-    may_hold.__annotations__ = {"asked": pa.Array, "return": pa.Array}
-    return arrow_udf(may_hold, BooleanType())
+    return KeyFilter(keys.sparkSession.sparkContext.broadcast(held), bits)
 
 
 def _pieces(parts: dict[int, tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:

@@ -5,13 +5,27 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_type
 
 from trailhead.session import job_folder
 
 
+#: Texts go to Python in batches of about this many bytes.
+BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the size of batches by bytes, so that long texts do not fill a task's memory.
+
+    The setting holds for the session from here on; a value that was set before is kept.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared job folder and read it back.
 

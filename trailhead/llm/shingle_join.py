@@ -26,10 +26,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from trailhead.llm.bloom import key_filter, without_ids
 from trailhead.llm.components import connected_components
-from trailhead.llm.frames import stored
+from trailhead.llm.frames import limit_batches, stored
 from trailhead.session import read_table
 
 WORDS = 5
@@ -37,13 +38,16 @@ WORDS = 5
 THRESHOLD = 75
 #: Min-hashes per document in step 2.
 MIN_HASHES = 8
-#: Frequent shingles are listed when this many sets of one batch have them.
-OFTEN_IN_BATCH = 3
-#: At most this many frequent shingles are ordered by their counts: 16 MB.
+#: Shingles are counted in stretches of about this many; those that this many sets of a stretch have are listed.
+COUNTED_TOGETHER, OFTEN = 4 << 20, 3
+#: At most this many frequent shingles are ordered by their counts: 12 MB.
 MAX_FREQUENT = 1 << 20
 
+#: Groups of up to this many members are opened as a whole; in larger ones, shingles of more members are common.
+SMALL_GROUP = 32
+
 #: Texts are hashed in pieces of about this many bytes.
-PIECE = 1 << 20
+PIECE = 1 << 16
 _SPACES = bytes(32 if c in b" \t\n\v\f\r" else c for c in bytes(range(256)).lower())
 _ODD = np.random.default_rng(5).integers(0, 1 << 63, 256 + WORDS + MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE_CODES, _SHINGLE_CODES, _MIN_CODES = np.split(_ODD, [256, 256 + WORDS])
@@ -62,7 +66,7 @@ _UP, _DOWN = _powers(_BASE, 2 * PIECE), _powers(_INVERSE, 2 * PIECE)
 
 def _piece_word_hashes(piece: bytes) -> np.ndarray:
     """A 64-bit hash of each word of bytes whose words are separated by spaces."""
-    if len(piece) >= len(_UP):  # a single word of more than a megabyte
+    if len(piece) >= len(_UP):  # a single very long word
         return np.array([xxhash.xxh3_64_intdigest(w) for w in piece.split()], np.uint64)
     codes = np.frombuffer(b" " + piece + b" ", np.uint8)
     edges = np.diff((codes != 32).view(np.int8))
@@ -104,35 +108,60 @@ def prefix_size(size: int) -> int:
     return size - -(-THRESHOLD * size // 100) + 1
 
 
+def short_codes(shingles: np.ndarray) -> np.ndarray:
+    """32-bit codes under which shingles are counted; rare clashes only make the common order a little worse."""
+    return (shingles >> np.uint64(32)).astype(np.uint32)
+
+
+def _often(codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes that at least ``OFTEN`` of the sets have, and how many do."""
+    every = np.concatenate(codes)
+    every.sort()
+    often = np.unique(every[OFTEN - 1:][every[OFTEN - 1:] == every[:len(every) - OFTEN + 1]])
+    return often, np.searchsorted(every, often, "right") - np.searchsorted(every, often)
+
+
+_SKETCH = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("digest", pa.string()), ("mins", pa.list_(pa.int64())),
+                     ("code", pa.int64()), ("sets", pa.int64())])
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, set digest and min-hashes of each text; each batch also lists the shingles frequent in it."""
+    """Set size, set digest and min-hashes of each text; in rows without ``n``, frequent shingle codes."""
+    codes, held, digests = [np.zeros(0, np.uint32)], 0, set()
+
+    def listed() -> pa.RecordBatch:
+        often, sets = _often(codes)
+        empty = [pa.nulls(len(often), kind) for kind in _SKETCH.types[:4]]
+        return pa.RecordBatch.from_arrays([*empty, pa.array(often, pa.int64()), pa.array(sets, pa.int64())], schema=_SKETCH)
+
     for batch in batches:
-        sets = [shingle_set(t.as_py()) for t in batch[1]]
-        digests = [xxhash.xxh3_128_hexdigest(s.tobytes()) if len(s) else None for s in sets]
-        different = list(dict(zip(digests, sets, strict=True)).values())
-        shingles, times = np.unique(np.concatenate([*different, np.zeros(0, np.uint64)]), return_counts=True)
-        often = times >= OFTEN_IN_BATCH
-        lists = [[], *[None] * (len(sets) - 1)][:len(sets)]
-        frequent, counts = list(lists), list(lists)
-        if sets:
-            frequent[0], counts[0] = shingles[often].view(np.int64), times[often]
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch[0], "n": pa.array([len(s) for s in sets], pa.int64()), "digest": pa.array(digests, pa.string()),
-            "mins": pa.array([(s[:, None] * _MIN_CODES).min(axis=0).view(np.int64) if len(s) else None for s in sets],
-                             pa.list_(pa.int64())),
-            "frequent": pa.array(frequent, pa.list_(pa.int64())), "counts": pa.array(counts, pa.list_(pa.int64()))})
-
-
-def _frequent_shingles(sketches: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted frequent shingles and their counts; the least count is set so that their number stays bounded."""
-    listed = (sketches.where("frequent is not null").select(F.explode(F.arrays_zip("frequent", "counts")).alias("f"))
-              .select("f.*"))
-    total = listed.agg(F.sum("counts")).first()[0] or 0
-    least = max(2 * OFTEN_IN_BATCH, -(-total // MAX_FREQUENT))
-    often = (listed.groupBy("frequent").agg(F.sum("counts").alias("n")).where(F.col("n") >= least)).toPandas()
-    shingles, counts = often["frequent"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
-    order = np.argsort(shingles)
-    return shingles[order], counts[order]
+        rows = []
+        for doc, text in zip(batch[0].to_pylist(), batch[1], strict=True):
+            found = shingle_set(text.as_py())
+            digest = xxhash.xxh3_128_hexdigest(found) if len(found) else None
+            mins = (found[:, None] * _MIN_CODES).min(axis=0).view(np.int64) if len(found) else None
+            rows.append((doc, len(found), digest, mins, None, None))
+            if len(found) and digest not in digests:
+                digests.add(digest)
+                codes.append(short_codes(found))
+                held += len(found)
+            if held >= COUNTED_TOGETHER:
+                yield listed()
+                codes, held, digests = [np.zeros(0, np.uint32)], 0, set()
+        columns = zip(*rows, strict=True) if rows else [[]] * len(_SKETCH)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _SKETCH.types, strict=True)],
+                                         schema=_SKETCH)
+    yield listed()
+
+
+def _frequent_shingles(listed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted codes of frequent shingles and their counts; the least count is set so that their number stays bounded."""
+    total = listed.agg(F.sum("sets")).first()[0] or 0
+    least = max(2 * OFTEN, -(-total // MAX_FREQUENT))
+    often = listed.groupBy("code").agg(F.sum("sets").alias("sets")).where(F.col("sets") >= least).toPandas()
+    codes, counts = often["code"].to_numpy(np.uint32), often["sets"].to_numpy(np.int64)
+    order = np.argsort(codes)
+    return codes[order], counts[order]
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -143,12 +172,13 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            wanted = batch.filter(pa.array(involved.holds(batch[0])))
+            for start in range(0, wanted.num_rows, 500):
+                part = wanted.slice(start, 500)
                 sets = [shingle_set(t.as_py()).view(np.int64) for t in part[1]]
                 yield pa.RecordBatch.from_pydict({"doc_id": part[0], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    sets = stored(docs.where(involved("doc_id")).mapInArrow(sets_of, "doc_id long, shingles array<long>"), "sets")
+    sets = stored(docs.mapInArrow(sets_of, "doc_id long, shingles array<long>"), "sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - shared
@@ -183,8 +213,9 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
                 for text in part[1]:
                     found = shingle_set(text.as_py())
                     if len(listed) and len(found):
-                        at = np.minimum(np.searchsorted(listed, found), len(listed) - 1)
-                        found = found[np.argsort(np.where(listed[at] == found, counts[at], 0), kind="stable")]
+                        codes = short_codes(found)
+                        at = np.minimum(np.searchsorted(listed, codes), len(listed) - 1)
+                        found = found[np.argsort(np.where(listed[at] == codes, counts[at], 0), kind="stable")]
                     chosen.append(found[:prefix_size(len(found))] if len(found) else found)
                 ids = np.repeat(part[0].to_numpy(zero_copy_only=False), [len(c) for c in chosen])
                 yield pa.RecordBatch.from_pydict({
@@ -220,22 +251,32 @@ def _group_pairs(prefixes: DataFrame, members: DataFrame) -> DataFrame:
     groups = members.groupBy("grp").agg(F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
     known = members.join(groups, "grp")
     cells = stored(prefixes.join(known, "id"), "matrix")
+    matrix = stored(cells.groupBy("shingle", "grp", "members", "least", "most").agg(F.count("*").alias("holders"))
+                    .toDF("shingle", "other", "other_members", "other_least", "other_most", "holders"), "matrix-groups")
     # a shingle that stays within one group tells nothing
-    matrix = stored(cells.groupBy("shingle", "grp", "members", "least", "most").agg(F.lit(1).alias("one")).drop("one")
-                    .toDF("shingle", "other", "other_members", "other_least", "other_most"), "matrix-groups")
     across = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
     asked = cells.join(stored(across, "matrix-shingles"), "shingle")
     n, least, most = F.col("n"), F.greatest("other_least", F.ceil(F.col("n") * THRESHOLD / 100)), \
         F.least("other_most", F.floor(F.col("n") * 100 / THRESHOLD))
     rest = lambda size: size * (THRESHOLD / 100)  # shingles after the prefix, at most
-    # Overlap needed by a partner of a given size, less all that may lie behind the prefixes.
+    # Overlap needed with a partner of a given size, less all that may lie behind the prefixes.
     needed = lambda size: (n + size) * THRESHOLD / (100 + THRESHOLD) - F.greatest(rest(n), rest(size)) - 0.001
-    hits = (asked.join(matrix, "shingle")
-            .where((F.struct("members", "grp") < F.struct("other_members", "other")) & (least <= most))
-            .groupBy("id", "n", "other", "other_least", "other_most").agg(F.count("*").alias("hits"))
-            .where(F.col("hits") >= F.least(needed(least), needed(most))))
+    common = (F.col("other_members") <= SMALL_GROUP) | (F.col("holders") > SMALL_GROUP)
+    hits = stored(asked.join(matrix, "shingle")
+                  .where((F.struct("members", "grp") < F.struct("other_members", "other")) & (least <= most))
+                  .groupBy("id", "n", "other", "other_least", "other_most")
+                  .agg(F.count("*").alias("hits"), F.count_if(common).alias("common"))
+                  .withColumn("needed", F.least(needed(least), needed(most))).where("hits >= needed")
+                  .select("id", "n", "other", "common", "needed"), "open-groups")
     partners = members.select(F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("grp").alias("other"))
-    return (stored(hits.select("id", "n", "other"), "open-groups").join(partners, "other").where(_sizes_fit("n", "b_n"))
+    whole = hits.where("common >= needed").join(partners, "other").where(F.col("common") >= needed(F.col("b_n")))
+    # Where common shingles are too few, a partner must share others as well, and few members have each of those.
+    rare = matrix.where(~common).select("shingle", "other")
+    shown = cells.select("shingle", F.col("grp").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"))
+    some = (hits.where("common < needed").join(cells.select("id", "shingle"), "id").join(rare, ["shingle", "other"])
+            .join(shown, ["shingle", "other"]).groupBy("id", "n", "common", "b", "b_n").agg(F.count("*").alias("shared"))
+            .where(F.col("shared") + F.col("common") >= needed(F.col("b_n"))))
+    return (whole.select("id", "n", "b", "b_n").unionByName(some.select("id", "n", "b", "b_n")).where(_sizes_fit("n", "b_n"))
             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
 
 
@@ -248,9 +289,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal sets only, and has a null component if there are none.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = stored(docs.mapInArrow(
-        _sketch, "doc_id long, n long, digest string, mins array<long>, frequent array<long>, counts array<long>"),
-        "sketches")
+    limit_batches(docs.sparkSession)
+    sketched = stored(docs.mapInArrow(_sketch, from_arrow_schema(_SKETCH)), "sketches")
+    sketches = sketched.where("n is not null")
     sets = stored(sketches.where("digest is not null").groupBy("digest")
                   .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("mins").alias("mins")), "shingle-sets")
     numbered = sets.dropna(subset=["id"])
@@ -258,7 +299,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(close)
     members = stored(numbered.join(groups, "id", "left").select("id", "n", F.coalesce("component", "id").alias("grp")),
                      "members")
-    across = similar_pairs(docs, _group_pairs(_prefixes(docs, _frequent_shingles(sketches)), members))
+    across = similar_pairs(docs, _group_pairs(_prefixes(docs, _frequent_shingles(sketched.where("n is null"))), members))
     # groups linked by a member of each become one
     named = members.select("id", "grp")
     joined = connected_components(across.join(named.toDF("a", "a_grp"), "a").join(named.toDF("b", "b_grp"), "b")
