@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailhead.llm.frames import text_function
+from trailhead.llm.frames import limit_batches, text_function
 from trailhead.session import read_table
 
 #: n-grams are hashed to this many columns.
@@ -94,6 +94,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     Languages with more than ``sample_per_language`` rows are sampled down to
     about that many.  The driver receives at most ``SLOTS`` counts per language.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     sample = rows.sampleBy("lang", {k: min(1.0, sample_per_language / n) for k, n in sizes.items()}, seed=17)

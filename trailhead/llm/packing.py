@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.llm.bpe import byte_symbols
+from trailhead.llm.frames import limit_batches
 from trailhead.session import read_table
 
 #: Tokens in a sequence.
@@ -28,7 +29,7 @@ CAPACITY = 2048
 #: Id that ends every document.
 END_ID = 0
 #: About this many documents are packed together.
-GROUP_DOCUMENTS = 8192
+GROUP_DOCUMENTS = 4096
 #: How this kind of vocabulary cuts a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -53,6 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     ``capacity`` are cut; the first piece takes the odd length.  A null text is
     an empty document: one piece with ``end_id`` alone.
     """
+    limit_batches(docs.sparkSession)
     end = np.array([end_id], dtype="<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                 starts = [0, *range((total - 1) % capacity + 1, total, capacity)]
                 rows += [(doc, piece, a, b - a, ids[a:b].tobytes())
                          for piece, (a, b) in enumerate(zip(starts, [*starts[1:], total], strict=True))]
-                if len(rows) >= 4096:
+                if len(rows) >= 500:
                     yield _pieces(rows, batch.schema.field(0).type)
                     rows = []
             yield _pieces(rows, batch.schema.field(0).type)
@@ -119,8 +121,10 @@ def packed(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFram
     def place(table: pa.Table) -> pa.Table:
         sequences, offsets = place_lengths(table["length"].to_numpy(), capacity)
         first = table["_group"][0].as_py() << 32
-        return (table.select(kept).append_column("sequence_id", pa.array(sequences + first))
-                .append_column("offset", pa.array(offsets)))
+        placed = (table.select(kept).append_column("sequence_id", pa.array(sequences + first))
+                  .append_column("offset", pa.array(offsets)))
+        # small batches: the receiving side sets aside memory for a whole one
+        return pa.Table.from_batches(placed.to_batches(max_chunksize=250), placed.schema)
 
     schema = pieces.withColumn("sequence_id", F.lit(0).cast("long")).withColumn("offset", F.lit(0).cast("long")).schema
     return dealt.groupBy("_group").applyInArrow(place, schema)
