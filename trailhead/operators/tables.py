@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether any file under ``path`` has content; a partitioned table without rows has none."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and fs.getContentSummary(p).getLength() > 0
+
+
 def new_version_path(base: str) -> str:
     """A fresh version folder under ``base``; names sort by creation time."""
     return f"{base.rstrip('/')}/v-{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"

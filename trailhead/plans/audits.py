@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.operators.tables import path_exists
-from trailhead.plans.clock import as_of_date, as_of_datetime, resolve_as_of
+from trailhead.plans.clock import as_of_date, resolve_as_of
 
 # Registered tables and the column that dates their rows (None: no date column).
 DRIFT_REGISTRY: list[tuple[str, str | None]] = [
@@ -65,10 +65,7 @@ def table_drift(spark: SparkSession, base_dir: str, as_of: str,
 def stale_entry_guard(spark: SparkSession, base_dir: str, as_of: str,
                       entries: list[tuple[str, str]] = STALE_ENTRIES, months: int = 12) -> DataFrame:
     """Per dated column: values, values older than ``months`` before as_of, the oldest."""
-    end = as_of_datetime(as_of)
-    cutoff = end.replace(year=end.year - months // 12) if months % 12 == 0 else None
-    cutoff_col = (F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz") if cutoff is not None
-                  else F.add_months(F.lit(as_of).cast("timestamp_ntz"), -months).cast("timestamp_ntz"))
+    cutoff_col = F.lit(as_of).cast("timestamp_ntz") - F.make_ym_interval(F.lit(0), F.lit(months))
     parts = []
     for table, col in entries:
         df = spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet").select(col)

@@ -18,6 +18,7 @@ from trailhead.functions.text import strip_space
 from trailhead.functions.time import hours_between_truncated
 from trailhead.operators.changelog import next_batch_id, rows_before, write_batch
 from trailhead.operators.sinks import read_window_table, replace_window_partitions, rows_absent_from
+from trailhead.operators.tables import has_data
 from trailhead.plans.clock import day_offset, resolve_as_of
 from trailhead.session import job_folder, read_table
 from trailhead.sources.carrier_feeds import (
@@ -206,6 +207,13 @@ def feed_reject_report(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_L
                       "bad_field_count", "bad_pickup", "blank_destination")
 
 
+def without_other_landings(lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Lines of files not loaded yet, and further lines of the landing that was loaded."""
+    known = loaded.groupBy("file_name").agg(F.min("landed_at").alias("_loaded_at"))
+    return (lines.join(known, "file_name", "left")
+            .where(F.col("_loaded_at").isNull() | (F.col("landed_at") == F.col("_loaded_at"))).drop("_loaded_at"))
+
+
 def feed_duplicate_rows(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_LAYOUTS) -> DataFrame:
     """Per configured carrier and load date: files, re-landings, raw rows and
     distinct normalized rows."""
@@ -245,7 +253,7 @@ def load_new_files(spark: SparkSession, lines: DataFrame, batch_id: int, target_
     ledger_path, raw_path, q_path = (f"{target_base}/loaded_files", f"{target_base}/raw_dwell",
                                      f"{target_base}/quarantine")
     loaded = rows_before(spark, ledger_path, batch_id)
-    fresh = lines if loaded is None else lines.join(loaded.select("file_name"), "file_name", "left_anti")
+    fresh = lines if loaded is None else without_other_landings(lines, loaded)
     firsts = first_landings(fresh)
     rows, quarantine = normalize_feed_rows(parse_feed_lines(firsts, layouts), layouts)
     batch = rows.select(*NORMALIZED_COLUMNS).distinct()
@@ -259,8 +267,12 @@ def load_new_files(spark: SparkSession, lines: DataFrame, batch_id: int, target_
 
 
 def read_loaded_rows(spark: SparkSession, target_base: str) -> DataFrame:
-    """Canonical rows loaded so far into ``target_base``."""
-    return spark.read.parquet(f"{target_base}/raw_dwell").select(*NORMALIZED_COLUMNS)
+    """Canonical rows loaded so far into ``target_base``; none before the first valid row."""
+    path = f"{target_base}/raw_dwell"
+    if not has_data(spark, path):
+        kinds = [f"{c} {'date' if c in ('pickup_date', 'load_date') else 'string'}" for c in NORMALIZED_COLUMNS]
+        return spark.createDataFrame([], ", ".join(kinds))
+    return spark.read.parquet(path).select(*NORMALIZED_COLUMNS)
 
 
 def consolidate_new_files(spark: SparkSession, lines: DataFrame, target_base: str,

@@ -99,14 +99,16 @@ def _in_periods(periods: list[tuple[int, int]]):
 def network_rollup(df: DataFrame, periods: list[tuple[int, int]], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Network Overall metric summed per report period; 0 for an empty period.
 
-    NaN and NULL are skipped; the sum runs on decimals so it does not depend
-    on row order.
+    NaN and NULL are skipped.  Finite values are summed as decimals, so the sum
+    does not depend on row order; infinite ones are added as doubles.
     """
     m = F.col(config.summary_metric)
     rows = df.where((F.col("grain") == config.network_grain) & (F.col("node") == config.network_node)
                     & _in_periods(periods))
-    sums = rows.groupBy("year", "week").agg(
-        F.sum(F.when(~F.isnan(m), m.cast("decimal(38,10)"))).alias("_v"))
+    infinite = F.abs(m) == float("inf")
+    sums = rows.where(~F.isnan(m)).groupBy("year", "week").agg(
+        (F.coalesce(F.sum(F.when(~infinite, m.try_cast("decimal(38,10)"))).cast("double"), F.lit(0.0))
+         + F.coalesce(F.sum(F.when(infinite, m)), F.lit(0.0))).alias("_v"))
     return (_periods_frame(df, periods).join(sums, ["year", "week"], "left")
             .select("year", "week", _label("week").alias("period_label"),
                     F.coalesce(F.col("_v").cast("double"), F.lit(0.0)).alias("value")))

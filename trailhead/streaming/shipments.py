@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trailhead.operators.changelog import merge_into_state, read_state, write_batch
-from trailhead.operators.tables import path_exists
+from trailhead.operators.tables import has_data
 from trailhead.plans.shipments import SHIPMENT_COLUMNS, SHIPMENT_SCHEMA, apply_shipments
 from trailhead.sources.api_payloads import classify_responses, ingest_report, shipment_records
 from trailhead.streaming.batches import with_cached
@@ -42,6 +42,6 @@ def start_shipment_stream(spark: SparkSession, landing: str, table_path: str, re
 
 def read_shipments(spark: SparkSession, table_path: str) -> DataFrame:
     """The current shipments table (empty until the stream has written a batch)."""
-    if not path_exists(spark, table_path):
+    if not has_data(spark, table_path):
         return spark.createDataFrame([], SHIPMENT_SCHEMA)
     return read_state(spark, table_path, ["shipment_id"]).select(*SHIPMENT_COLUMNS)
