@@ -12,6 +12,7 @@ from trailhead.plans.dashboards import top_delay
 from trailhead.plans.reports import network_rollup
 from trailhead.plans.shipments import sync_shipments
 from trailhead.plans.workbook import number_text
+from trailhead.plans.yard_checks import appointment_cast_audit
 from trailhead.session import job_folder
 
 INF = float("inf")
@@ -78,3 +79,11 @@ def test_every_run_keeps_its_ingest_report(spark):
         table, _ = sync_shipments(spark, run, f"{base}/shipments", f"{base}/report")
     assert table.count() == 2
     assert {r["response_id"] for r in spark.read.parquet(f"{base}/report").collect()} == {0, 1, 2, 3}
+
+
+def test_padded_timestamp_is_rejected(spark):
+    rows = [(" 12 ", "2026-12-01 10:00:00", " 2026-12-01 10:00:00"), ("12", "2026-12-01 10:00:00", "2026-12-01 10:00:00")]
+    df = spark.createDataFrame(rows, "unit_count string, creation_datetime string, arrival_datetime string")
+    df = df.selectExpr("*", "'1' record_version")
+    found = {r["column_name"]: r["rejected"] for r in appointment_cast_audit(df).collect()}
+    assert (found["unit_count"], found["creation_datetime"], found["arrival_datetime"]) == (0, 0, 1)

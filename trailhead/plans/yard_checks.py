@@ -176,7 +176,8 @@ def appointment_cast_audit(appointments: DataFrame) -> DataFrame:
         raw = F.col(name)
         t = F.trim(raw)
         blank = raw.isNotNull() & (t == "")
-        matches = raw.isNotNull() & t.rlike(pattern)
+        # numbers may be padded, timestamps may not: so do the casts read them
+        matches = raw.isNotNull() & (raw if pattern == TIMESTAMP_PATTERN else t).rlike(pattern)
         return [
             F.count_if(raw.isNull()).alias(f"{name}__nulls"),
             F.count_if(blank).alias(f"{name}__blanks"),
@@ -214,7 +215,7 @@ def appointment_cast_audit(appointments: DataFrame) -> DataFrame:
         exprs += stats(name, pattern, overflow, lost)
         if pattern == TIMESTAMP_PATTERN:
             # A timestamp that matches the pattern but is not a real date is a reject.
-            bad_date = F.trim(F.col(name)).rlike(pattern) & F.col(name).try_cast("timestamp_ntz").isNull()
+            bad_date = F.col(name).rlike(pattern) & F.col(name).try_cast("timestamp_ntz").isNull()
             exprs.append(F.count_if(bad_date).alias(f"{name}__bad_date"))
     agg = appointments.agg(*exprs)
     rows = []
