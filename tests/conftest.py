@@ -20,6 +20,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("trailhead.as_of", "2026-12-31 00:00:00")
                .config("spark.checkpoint.dir", scratch)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")

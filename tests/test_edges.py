@@ -39,13 +39,13 @@ def test_time_differences_truncate_first(spark):
     assert r.s == 7200
 
 
-# The reference's four normalizer cases, as raw pipe-delimited feed lines.
+# Raw pipe-delimited feed lines, made up for the test.
 FEED_LINES = [
     "LOAD_NUMBER|TRAILER|ORIGIN|DEST|PU_DATE|NEXT_VRID",
-    "LD-99012|TRL-445|CHI1|PHX2|06/15/2026|",
-    "LD-44001|TRL-102|DAL3|PHX2|06/18/2026|VR-8812",
-    "LD-55002|TRL-200|CHI1||06/20/2026|VR-1234",
-    "  LD-77003  |TRL-300 | ATL1  |MEM2   |06/22/2026|",
+    "ends-here|T7|SEA4|BOS6|02/28/2026|",
+    "goes-on|T8|DEN2|BOS6|03/01/2026|leg-2",
+    "no-destination|T9|SEA4||03/02/2026|leg-5",
+    "\t padded |T10  |   RNO3|  GEG1 |03/03/2026|",
     "LD-1| TRL-9 | chi12 |x| 6/5/2026 | ",
 ]
 
@@ -55,15 +55,15 @@ def _lines(spark, rows, name="inbox/carrier_a/20260623/CARRIER_A_20260623_0000.p
                                  "file_name string, line_no int, line string, landed_at timestamp_ntz")
 
 
-def test_reference_normalizer_cases(spark):
+def test_feed_rows_are_normalized(spark):
     rows, quarantine = consolidate_feeds(_lines(spark, FEED_LINES))
     got = {r.load_id: r for r in rows.collect()}
     assert quarantine.count() == 0
-    assert got["LD-99012"].raw_destination == "PHX2" and got["LD-99012"].current_stage == "AT_DESTINATION"
-    assert got["LD-44001"].current_stage == "IN_TRANSIT"
-    assert got["LD-55002"].raw_destination is None
-    r = got["LD-77003"]
-    assert (r.trailer_id, r.origin_facility, r.raw_destination) == ("TRL-300", "ATL1", "MEM2")
+    assert {k: (r.raw_destination, r.current_stage) for k, r in got.items() if k != "LD-1"} == {
+        "ends-here": ("BOS6", "AT_DESTINATION"), "goes-on": ("BOS6", "IN_TRANSIT"),
+        "no-destination": (None, "IN_TRANSIT"), "padded": ("GEG1", "AT_DESTINATION")}
+    r = got["padded"]
+    assert (r.trailer_id, r.origin_facility) == ("T10", "RNO3")
     odd = got["LD-1"]
     assert odd.origin_facility == "CHI1" and odd.current_stage == "IN_TRANSIT"
     assert odd.pickup_date == dt.date(2026, 6, 5)

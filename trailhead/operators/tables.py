@@ -34,6 +34,13 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and fs.getContentSummary(p).getLength() > 0
 
 
+def table_names(spark: SparkSession, base_dir: str) -> list[str]:
+    """Names of the tables stored as ``{base_dir}/{name}.parquet``."""
+    fs, p = _fs(spark, base_dir)
+    files = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(f.removesuffix(".parquet") for f in files if f.endswith(".parquet"))
+
+
 def new_version_path(base: str) -> str:
     """A fresh version folder under ``base``; names sort by creation time."""
     return f"{base.rstrip('/')}/v-{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:8]}"

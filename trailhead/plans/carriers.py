@@ -9,6 +9,7 @@ undoing it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ from trailhead.sources.carrier_feeds import (
     tag_feed_lines,
 )
 
+log = logging.getLogger(__name__)
+
 # Appointment statuses a load can still be matched to.
 ACTIVE_STATUSES = ["ARRIVED", "CHECKED_IN", "SCHEDULED", "NEW"]
 # Dwell risk bands in hours at destination, highest first.
@@ -362,6 +365,9 @@ def run_carrier_dwell_enrichment(spark: SparkSession, base_dir: str, as_of: str
     res = carrier_dwell_job(spark, _loads(spark, base_dir), read_table(spark, base_dir, "load_summary"),
                             read_table(spark, base_dir, "inbound_appointments"), clock,
                             target or f"{job_folder(spark, 'carrier_dwell')}/carrier_dwell_enriched")
+    if res.failed:
+        firing = [r.carrier_code for r in res.alerts.where("alert").orderBy("carrier_code").collect()]
+        log.error("carrier dwell is written, but too many destinations are blank for: %s", ", ".join(firing))
     return res.batch
 
 

@@ -3,23 +3,22 @@
 Every job computes "now" from one explicit ``as_of`` value instead of
 reading the wall clock, so a run can be repeated exactly.  A run takes
 ``as_of`` as an argument; without one it uses the session setting
-``trailhead.as_of``, and without that the default below.
+``trailhead.as_of`` or the environment variable ``TRAILHEAD_AS_OF``.  A run
+without any of them is an error.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
-# Reporting clock used when a run is given none: close of the 2026 period.
-DEFAULT_AS_OF = "2026-12-31 00:00:00"
-
-
 def resolve_as_of(spark: SparkSession, as_of: str | None = None) -> str:
-    if as_of:
-        return as_of
-    return spark.conf.get("trailhead.as_of", None) or DEFAULT_AS_OF
+    clock = as_of or spark.conf.get("trailhead.as_of", None) or os.environ.get("TRAILHEAD_AS_OF")
+    if not clock:
+        raise ValueError("no reporting clock: pass as_of, or set trailhead.as_of or TRAILHEAD_AS_OF")
+    return clock
 
 
 def as_of_datetime(as_of: str) -> dt.datetime:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailhead.operators.tables import table_names
 from trailhead.session import register_tables
 
 PREVIEW_QUERY = "SELECT owner, COUNT(*) AS n FROM yard_positions_raw GROUP BY owner ORDER BY n DESC, owner NULLS FIRST"
@@ -26,5 +27,6 @@ def query_preview(result: DataFrame, n: int = 20) -> DataFrame:
 
 
 def run_query_preview(spark: SparkSession, base_dir: str, query: str = PREVIEW_QUERY) -> DataFrame:
-    register_tables(spark, base_dir, ["yard_positions_raw"])
+    """Preview ``query``, which may read any stored table by its name."""
+    register_tables(spark, base_dir, [name for name in table_names(spark, base_dir) if name in query])
     return query_preview(spark.sql(query))

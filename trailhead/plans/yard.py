@@ -196,31 +196,26 @@ class SnapshotRun:
 
 
 def _position_runs(positions: DataFrame, runs: list[SnapshotRun]) -> DataFrame:
-    """Tag each ping with the runs whose newest day it belongs to.
+    """Trailer pings of each run's newest day, tagged with the run.
 
-    A run's newest day is the date of the newest ping it can see; all runs'
-    days come from one scalar subquery (one scan of the timestamp column)
-    evaluated before any other filter.  When two runs share a newest day, only the later one is
-    kept, as a re-run of that day would replace the earlier one.
+    A run's newest day is the date of the newest ping it can see, of any
+    asset type.  One small aggregation finds the days first, so that the scan
+    of the pings gets plain bounds on ``updated_timestamp`` and skips older
+    files.  When two runs share a newest day, only the later one is kept, as
+    a re-run of that day would replace the earlier one.
     """
     ts = F.col("updated_timestamp")
-    newest = []
-    for run in runs:
-        seen = ts < _ts(run.clock) if run.seen_before_clock else F.lit(True)
-        newest.append(F.to_date(F.max(F.when(seen, ts))))
-    all_days = positions.select(F.array(*newest)).scalar()
-    days = [all_days[k] for k in range(len(runs))]
-    tags = []
-    for k, run in enumerate(runs):
-        later_same_day = F.lit(False)
-        for j in range(k + 1, len(runs)):
-            later_same_day = later_same_day | (days[j] == days[k])
-        cond = (F.to_date(ts) == days[k]) & ~F.coalesce(later_same_day, F.lit(False))
-        if run.seen_before_clock:
-            cond = cond & (ts < _ts(run.clock))
-        tags.append(F.when(cond, F.lit(k)))
-    tagged = positions.where(F.col("asset_type").ilike("%trailer%") | F.col("asset_type").isNull())
-    return tagged.withColumn(RUN, F.explode(F.array(*tags))).where(F.col(RUN).isNotNull())
+    seen = [ts < _ts(run.clock) if run.seen_before_clock else F.lit(True) for run in runs]
+    newest = positions.agg(*[F.to_date(F.max(F.when(s, ts))).alias(f"d{k}") for k, s in enumerate(seen)]).first()
+    run_of_day = {day: k for k, day in enumerate(newest) if day is not None}
+    wanted, tag = F.lit(False), F.lit(None).cast("int")
+    for day, k in run_of_day.items():
+        within = (ts >= _ts(f"{day}")) & (ts < _ts(f"{day + dt.timedelta(days=1)}"))
+        if runs[k].seen_before_clock:
+            within = within & (ts < _ts(runs[k].clock))
+        wanted, tag = wanted | within, F.when(within, F.lit(k)).otherwise(tag)
+    trailers = F.col("asset_type").ilike("%trailer%") | F.col("asset_type").isNull()
+    return positions.where(wanted).where(trailers).withColumn(RUN, tag)
 
 
 def _latest_positions_by_run(tagged: DataFrame) -> DataFrame:
@@ -278,7 +273,7 @@ def _dwell_by_run(events: DataFrame, runs: list[SnapshotRun], lookback_days: int
     cuts = [(as_of_datetime(r.clock) - dt.timedelta(days=lookback_days)).isoformat(sep=" ") for r in runs]
     ev = events.where((F.col("region_id") == 1) & (F.col("event_time") > _ts(min(cuts))))
     tags = F.array(*[F.when(F.col("event_time") > _ts(c), F.lit(k)) for k, c in enumerate(cuts)])
-    ev = ev.withColumn(RUN, F.explode(tags)).where(F.col(RUN).isNotNull())
+    ev = ev.withColumn(RUN, F.explode(F.array_compact(tags)))
     local = _lifecycle(ev, [RUN], "US/Pacific")
     clock = F.element_at(F.array(*[_ts(r.clock) for r in runs]), (F.col(RUN) + 1).cast("int"))
     end = F.coalesce(F.col("checkout_time"), clock)
@@ -444,6 +439,12 @@ def history_plan(inputs: dict[str, DataFrame], run_clocks: list[str]) -> DataFra
     return yard_snapshots(**inputs, runs=runs).select(*SNAPSHOT_COLUMNS)
 
 
+def read_yard_history(spark: SparkSession, history_path: str, since: str) -> DataFrame:
+    """Stored history from the date ``since`` on; older date partitions are not read."""
+    return (spark.read.parquet(history_path).where(F.col("snapshot_date") >= F.lit(since).cast("date"))
+            .select(*SNAPSHOT_COLUMNS))
+
+
 def history_clocks(as_of: str, days: int = 5) -> list[str]:
     end = as_of_datetime(as_of)
     return [(end - dt.timedelta(days=days - 1 - i)).isoformat(sep=" ") for i in range(days)]

@@ -328,36 +328,50 @@ def carrier_appointment_punctuality(appointments: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- runs
 
-def _history(spark: SparkSession, base_dir: str, as_of: str | None) -> tuple[DataFrame, str]:
-    """The daily history over the five days before the clock, planned from the sources."""
+#: Days of history that the checks look at.
+HISTORY_DAYS = 5
+
+
+def _history(spark: SparkSession, base_dir: str, as_of: str | None,
+             history_path: str | None) -> tuple[DataFrame, str]:
+    """The daily history over the five days before the clock: the stored one at
+    ``history_path``, or without a path planned from the sources."""
     clock = resolve_as_of(spark, as_of)
-    return yard.history_plan(yard.load_yard_inputs(spark, base_dir), yard.history_clocks(clock)), clock
+    if history_path:
+        return yard.read_yard_history(spark, history_path, day_offset(clock, -HISTORY_DAYS)), clock
+    return yard.history_plan(yard.load_yard_inputs(spark, base_dir), yard.history_clocks(clock, HISTORY_DAYS)), clock
 
 
-def run_processed_trailers(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    return processed_trailers(_history(spark, base_dir, as_of)[0])
+def run_processed_trailers(spark: SparkSession, base_dir: str, as_of: str | None = None,
+                           history_path: str | None = None) -> DataFrame:
+    return processed_trailers(_history(spark, base_dir, as_of, history_path)[0])
 
 
-def run_inbound_trend(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    return inbound_trend(_history(spark, base_dir, as_of)[0])
+def run_inbound_trend(spark: SparkSession, base_dir: str, as_of: str | None = None,
+                      history_path: str | None = None) -> DataFrame:
+    return inbound_trend(_history(spark, base_dir, as_of, history_path)[0])
 
 
-def run_inbound_jump_alert(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    return inbound_jump_alert(_history(spark, base_dir, as_of)[0])
+def run_inbound_jump_alert(spark: SparkSession, base_dir: str, as_of: str | None = None,
+                           history_path: str | None = None) -> DataFrame:
+    return inbound_jump_alert(_history(spark, base_dir, as_of, history_path)[0])
 
 
-def run_silent_facilities(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    hist, clock = _history(spark, base_dir, as_of)
+def run_silent_facilities(spark: SparkSession, base_dir: str, as_of: str | None = None,
+                          history_path: str | None = None) -> DataFrame:
+    hist, clock = _history(spark, base_dir, as_of, history_path)
     return silent_facilities(hist, day_offset(clock, -1), day_offset(clock, -2))
 
 
-def run_silent_facilities_with_missing(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    hist, clock = _history(spark, base_dir, as_of)
+def run_silent_facilities_with_missing(spark: SparkSession, base_dir: str, as_of: str | None = None,
+                                       history_path: str | None = None) -> DataFrame:
+    hist, clock = _history(spark, base_dir, as_of, history_path)
     return silent_facilities(hist, day_offset(clock, -1), day_offset(clock, -2), include_missing=True)
 
 
-def run_inbound_dwell_by_facility(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    return inbound_dwell_by_facility(_history(spark, base_dir, as_of)[0])
+def run_inbound_dwell_by_facility(spark: SparkSession, base_dir: str, as_of: str | None = None,
+                                  history_path: str | None = None) -> DataFrame:
+    return inbound_dwell_by_facility(_history(spark, base_dir, as_of, history_path)[0])
 
 
 def _snapshot(spark: SparkSession, base_dir: str, as_of: str | None) -> DataFrame:
