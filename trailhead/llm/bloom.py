@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType
 
+from trailhead.llm.frames import stored
+
 #: Largest filter: 32 MB.
 MAX_BITS = 1 << 28
 BITS_PER_KEY = 16
@@ -107,7 +109,7 @@ def key_filter(keys: DataFrame, count: int, repeated: bool = False) -> KeyFilter
     pieces = (keys.dropna().mapInArrow(build, schema).repartition("piece").mapInArrow(merge, schema)
               .select("piece", "twice" if repeated else "once"))
     held = np.zeros(bits // 8, np.uint8)
-    for piece, part in pieces.toLocalIterator():
+    for piece, part in pieces.collect():  # MAX_BITS at most
         held[piece * PIECE:(piece + 1) * PIECE] = np.frombuffer(part, np.uint8)
     return KeyFilter(keys.sparkSession.sparkContext.broadcast(held), bits)
 
@@ -124,7 +126,7 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     Only rows that a filter takes for dropped ones are joined; all others, with
     their texts, stay where they are.  Rows with a null id are kept.
     """
-    ids = dropped.select(F.col(id_col).alias("_dropped")).dropna().distinct()
+    ids = stored(dropped.select(F.col(id_col).alias("_dropped")).dropna().distinct(), "dropped-ids")
     key = lambda column: F.xxhash64(column)
     may_drop = key_filter(ids.select(key("_dropped")), ids.count())
     asked = docs.withColumn("_asked", may_drop(key(id_col)))
