@@ -282,6 +282,16 @@ def _dwell_by_run(events: DataFrame, runs: list[SnapshotRun], lookback_days: int
                             F.when(F.col("checkin_time").isNotNull(), round_half_away(seconds, 3600)))
 
 
+def spread_key(key: Column, other: Column | None = None) -> Column:
+    """``key`` for an equality join in which many left rows have none.
+
+    The left side names a column ``other`` by which its rows without a key are
+    dealt out, so that they do not all go to one task; they match nothing.
+    """
+    spread = F.lit(None).cast("string") if other is None else F.when(key.isNull(), F.coalesce(other, F.lit("")))
+    return F.struct(key.alias("key"), spread.alias("spread"))
+
+
 def yard_snapshots(
     nodes: DataFrame,
     hourly: DataFrame,
@@ -327,7 +337,7 @@ def yard_snapshots(
     if fallback_on_miss:
         use_fallback = use_fallback | p["_p_id"].isNull()
     j = (pos.join(d, (pos[RUN] == d["_d_run"]) & (pos["equipment_visit_id"] == d["_d_visit"]), "left")
-            .join(p, pos["appointment_id"] == p["_p_id"], "left")
+            .join(p, spread_key(pos["appointment_id"], pos["trailer_id"]) == spread_key(p["_p_id"]), "left")
             .join(fb, use_fallback & (pos["trailer_id"] == fb["_f_trailer"]), "left"))
 
     status = F.coalesce("_p_status", "_f_status") if inbound_from_fallback else F.col("_p_status")

@@ -242,14 +242,15 @@ def appointment_match_coverage(positions: DataFrame, appointments: DataFrame) ->
     current = yard.current_appointments(appointments)
     ids = current.select(F.col("appointment_id").alias("_id")).distinct()
     fallback = yard.trailer_fallback_appointments(current).select(F.col("trailer_id").alias("_trailer"))
-    j = (latest.join(ids, latest["appointment_id"] == ids["_id"], "left")
+    j = (latest.join(ids, yard.spread_key(latest["appointment_id"], latest["trailer_id"])
+                          == yard.spread_key(ids["_id"]), "left")
                .join(fallback, latest["appointment_id"].isNull() & (latest["trailer_id"] == fallback["_trailer"]), "left"))
     cls = (F.when(F.col("_id").isNotNull(), "primary")
             .when(F.col("appointment_id").isNull() & F.col("_trailer").isNotNull(), "fallback")
             .when(F.col("appointment_id").isNotNull(), "missed_with_id")
             .otherwise("none"))
     counts = j.groupBy(cls.alias("match_class")).agg(F.count(F.lit(1)).cast("long").alias("positions"))
-    total = j.select(F.count(F.lit(1))).scalar()
+    total = F.sum("positions").over(Window.partitionBy())  # at most one row per class
     return counts.withColumn("share", (F.col("positions") / total).cast("double"))
 
 
