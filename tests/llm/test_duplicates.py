@@ -95,6 +95,20 @@ def test_near_duplicates_against_brute_force(corpus):
     assert near_duplicates(corpus([])).count() == 0
 
 
+def test_a_partner_in_a_large_group_of_growing_texts(corpus):
+    texts = []
+    for seed in (7, 10, 11):
+        grown, ending = prose(seed, 260, 90_000).split(), prose(seed + 1000, 16, 90_000)
+        texts += [" ".join(grown[:130 + 2 * i]) for i in range(60)]
+        # the last text is close to the one before it alone, by an ending that no other has
+        texts += [f"{' '.join(grown[:180])} {ending}",
+                  f"{prose(seed + 2000, 22, 90_000)} {' '.join(grown[22:180])} {ending}"]
+    expected = brute_force(texts)
+    assert {c for _, c in expected} == {0, 62, 124}
+    rows = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(corpus(texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected
+
+
 def test_long_texts_are_hashed_like_short_ones():
     text = prose(5, 400_000, 90_000)  # several pieces
     words = text.split()

@@ -267,13 +267,15 @@ def _group_pairs(prefixes: DataFrame, members: DataFrame) -> DataFrame:
                   .groupBy("id", "n", "other", "other_least", "other_most")
                   .agg(F.count("*").alias("hits"), F.count_if(common).alias("common"))
                   .withColumn("needed", F.least(needed(least), needed(most))).where("hits >= needed")
-                  .select("id", "n", "other", "common", "needed"), "open-groups")
+                  # the overlap needed grows up to the asked text's own size and falls behind it
+                  .withColumn("most_needed", needed(F.greatest(least, F.least(most, n))))
+                  .select("id", "n", "other", "common", "needed", "most_needed"), "open-groups")
     partners = members.select(F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("grp").alias("other"))
     whole = hits.where("common >= needed").join(partners, "other").where(F.col("common") >= needed(F.col("b_n")))
-    # Where common shingles are too few, a partner must share others as well, and few members have each of those.
+    # Where common shingles are too few for a partner's size, it must share others as well, and few members have each of those.
     rare = matrix.where(~common).select("shingle", "other")
     shown = cells.select("shingle", F.col("grp").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"))
-    some = (hits.where("common < needed").join(cells.select("id", "shingle"), "id").join(rare, ["shingle", "other"])
+    some = (hits.where("common < most_needed").join(cells.select("id", "shingle"), "id").join(rare, ["shingle", "other"])
             .join(shown, ["shingle", "other"]).groupBy("id", "n", "common", "b", "b_n").agg(F.count("*").alias("shared"))
             .where(F.col("shared") + F.col("common") >= needed(F.col("b_n"))))
     return (whole.select("id", "n", "b", "b_n").unionByName(some.select("id", "n", "b", "b_n")).where(_sizes_fit("n", "b_n"))
