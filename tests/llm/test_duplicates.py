@@ -116,3 +116,15 @@ def test_long_texts_are_hashed_like_short_ones():
     tail = " ".join(words[-50:])
     assert set(shingle_set(tail)) <= set(shingle_set(text))
     assert len(shingle_set("y" * 3_000_000 + " z")) == 1
+
+
+def test_a_very_long_word_leaves_the_other_shingles_unchanged():
+    before, after = prose(8, 300, 90_000), prose(9, 300, 90_000)
+    for length in (60_000, 140_000, 1_000_000):
+        blob = "漢x" * (length // 4)  # made-up text without white space
+        found = shingle_set(f"{before} {blob} {after}")
+        assert set(shingle_set(before)) | set(shingle_set(after)) <= set(found)
+        assert len(found) == 601 - 4
+        # the same word in the same place of another stretch
+        assert set(shingle_set(f"{blob} {after}")) <= set(found)
+        assert len(set(shingle_set(f"{blob}y {after}")) - set(found)) == 1

@@ -64,10 +64,20 @@ def _powers(base: int, count: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, 2 * PIECE), _powers(_INVERSE, 2 * PIECE)
 
 
+def _long_word_hash(word: bytes) -> int:
+    """The hash that ``_piece_word_hashes`` gives a word, for a word of any length."""
+    total = 0
+    for start in range(0, len(word), PIECE):
+        codes = _BYTE_CODES[np.frombuffer(word[start:start + PIECE], np.uint8)]
+        total += int((codes * _UP[:len(codes)]).sum()) * pow(_BASE, start, 1 << 64)
+    return total % (1 << 64)
+
+
 def _piece_word_hashes(piece: bytes) -> np.ndarray:
     """A 64-bit hash of each word of bytes whose words are separated by spaces."""
-    if len(piece) >= len(_UP):  # a single very long word
-        return np.array([xxhash.xxh3_64_intdigest(w) for w in piece.split()], np.uint64)
+    if len(piece) >= len(_UP):  # the last word is very long
+        start = piece.rfind(b" ") + 1
+        return np.append(_piece_word_hashes(piece[:start]), np.uint64(_long_word_hash(piece[start:])))
     codes = np.frombuffer(b" " + piece + b" ", np.uint8)
     edges = np.diff((codes != 32).view(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
