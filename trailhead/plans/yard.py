@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.functions import round_half_away, safe_double, safe_int, safe_timestamp
-from trailhead.functions.time import seconds_between_truncated
+from trailhead.functions.time import epoch_micros, seconds_between_truncated
 from trailhead.operators.dedup import latest_per_key, top_ranked_rows
 from trailhead.operators.quality import key_audit
 from trailhead.operators.sinks import append_partitions, stage_and_publish
@@ -449,10 +449,10 @@ def history_plan(inputs: dict[str, DataFrame], run_clocks: list[str]) -> DataFra
     return yard_snapshots(**inputs, runs=runs).select(*SNAPSHOT_COLUMNS)
 
 
-def read_yard_history(spark: SparkSession, history_path: str, since: str) -> DataFrame:
-    """Stored history from the date ``since`` on; older date partitions are not read."""
-    return (spark.read.parquet(history_path).where(F.col("snapshot_date") >= F.lit(since).cast("date"))
-            .select(*SNAPSHOT_COLUMNS))
+def read_yard_history(spark: SparkSession, history_path: str, since: str | None = None) -> DataFrame:
+    """Stored history, whole or from the date ``since`` on; older date partitions are then not read."""
+    history = spark.read.parquet(history_path).select(*SNAPSHOT_COLUMNS)
+    return history if since is None else history.where(F.col("snapshot_date") >= F.lit(since).cast("date"))
 
 
 def history_clocks(as_of: str, days: int = 5) -> list[str]:
@@ -460,6 +460,18 @@ def history_clocks(as_of: str, days: int = 5) -> list[str]:
     return [(end - dt.timedelta(days=days - 1 - i)).isoformat(sep=" ") for i in range(days)]
 
 
+def all_history_clocks(positions: DataFrame, as_of: str) -> list[str]:
+    """Clocks of the daily runs up to ``as_of`` that together hold every day of pings.
+
+    Runs without new pings write the same day again, so only the last of them is named.
+    """
+    age = epoch_micros(_ts(as_of)) - epoch_micros(F.col("updated_timestamp"))
+    first_run = F.floor((age - 1) / 86_400_000_000).cast("int")  # in days before as_of
+    seen = positions.where(F.col("updated_timestamp") < _ts(as_of)).select(first_run.alias("days")).distinct()
+    days = sorted((r["days"] for r in seen.collect()), reverse=True)
+    return [(as_of_datetime(as_of) - dt.timedelta(days=d)).isoformat(sep=" ") for d in [*(d + 1 for d in days[1:]), 0]]
+
+
 # --------------------------------------------------------------------------- runs
 
 def run_visit_lifecycle(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:

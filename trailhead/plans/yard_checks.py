@@ -329,7 +329,7 @@ def carrier_appointment_punctuality(appointments: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- runs
 
-#: Days of history that the checks look at.
+#: Days of history that the trend and alert checks look at.
 HISTORY_DAYS = 5
 
 
@@ -345,7 +345,13 @@ def _history(spark: SparkSession, base_dir: str, as_of: str | None,
 
 def run_processed_trailers(spark: SparkSession, base_dir: str, as_of: str | None = None,
                            history_path: str | None = None) -> DataFrame:
-    return processed_trailers(_history(spark, base_dir, as_of, history_path)[0])
+    """Checked-out visits of the whole history: the stored one at
+    ``history_path``, or without a path every day that the sources hold."""
+    if history_path:
+        return processed_trailers(yard.read_yard_history(spark, history_path))
+    inputs = yard.load_yard_inputs(spark, base_dir)
+    clocks = yard.all_history_clocks(inputs["positions"], resolve_as_of(spark, as_of))
+    return processed_trailers(yard.history_plan(inputs, clocks))
 
 
 def run_inbound_trend(spark: SparkSession, base_dir: str, as_of: str | None = None,

@@ -7,6 +7,9 @@ statements break ties the same way as the DataFrame code, so results can be
 compared exactly.
 """
 
+import datetime as dt
+
+
 def _fill(template: str, **values: str) -> str:
     """Substitute ``__NAME__`` tokens (regex braces rule out str.format)."""
     for name, value in values.items():
@@ -284,12 +287,21 @@ _HISTORY_CLOCKS = [("2026-12-27 00:00:00", "2026-12-19 00:00:00"), ("2026-12-28
                    ("2026-12-29 00:00:00", "2026-12-21 00:00:00"), ("2026-12-30 00:00:00", "2026-12-22 00:00:00"),
                    ("2026-12-31 00:00:00", "2026-12-23 00:00:00")]
 
-YARD_HISTORY_APPEND_SQL = "\nUNION ALL\n".join(
-    f"SELECT * FROM ({_fill(_SNAPSHOT_AT, cut=cut, clock=clock, positions=f'SELECT * FROM yard_positions_raw WHERE updated_timestamp < TIMESTAMP {chr(39)}{clock}{chr(39)}')})"
-    for clock, cut in _HISTORY_CLOCKS)
+
+def _history(clocks: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT * FROM ({_fill(_SNAPSHOT_AT, cut=cut, clock=clock, positions=f'SELECT * FROM yard_positions_raw WHERE updated_timestamp < TIMESTAMP {chr(39)}{clock}{chr(39)}')})"
+        for clock, cut in clocks)
+
+
+YARD_HISTORY_APPEND_SQL = _history(_HISTORY_CLOCKS)
+
+# Every day with positions: 1 to 30 December.
+_ALL_CLOCKS = [(str(dt.datetime(2026, 12, day + 1)), str(dt.datetime(2026, 12, day + 1) - dt.timedelta(days=8)))
+               for day in range(1, 31)]
 
 PROCESSED_TRAILERS_SQL = f"""
-WITH h AS ({YARD_HISTORY_APPEND_SQL}),
+WITH h AS ({_history(_ALL_CLOCKS)}),
 d AS (SELECT equipment_visit_id, snapshot_date, max(checkout_time) AS checkout_time, max(yard_dwell_hours) AS dwell
       FROM h WHERE checkout_time IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY equipment_visit_id ORDER BY snapshot_date DESC) AS rn,
