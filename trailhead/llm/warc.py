@@ -33,15 +33,16 @@ _ID = re.compile(rb"<urn:page:(-?\d*)>")
 
 
 def resolve_revisits(headers: DataFrame, min_payload: int = MIN_PAYLOAD) -> DataFrame:
-    """``page_id, refers_to`` of the records whose payload another record holds.
+    """The ``headers`` whose payload another record holds, with that record's id as ``refers_to``.
 
-    ``headers`` has ``page_id, payload_digest, payload_bytes``.  The original is
-    the record with the largest id.  Records with a null id stay responses.
+    ``headers`` has ``page_id, payload_digest, payload_bytes`` and any others.
+    The original is the record with the largest id.  Records with a null id
+    stay responses.
     """
     large = headers.where(F.col("payload_bytes") >= min_payload).dropna(subset=["page_id"])
     originals = stored(large.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
                        .where("n > 1").drop("n"), "warc-originals")
-    return large.join(originals, "payload_digest").where("page_id < refers_to").select("page_id", "refers_to")
+    return large.join(originals, "payload_digest").where("page_id < refers_to")
 
 
 def _lines(*lines: Column) -> Column:
@@ -72,17 +73,19 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = MIN_PAYLOAD)
     """Write a WARC record for each row of ``pages`` (``page_id, url, html``), gzipped, under ``path``.
 
     A null page is an empty payload, and a null address leaves the record
-    without a target; white space in an address is percent-encoded.  Payloads
-    are not shuffled: only pages that may be revisits meet the list of them.
+    without a target; white space in an address is percent-encoded.  Where an
+    id occurs with several payloads, each is a record of its own.  Payloads are
+    not shuffled: only pages that may be revisits meet the list of them.
     """
     payload = F.coalesce("html", F.lit(""))
     measured = pages.select("page_id", "url", payload.alias("payload"),
                             F.octet_length(payload).cast("long").alias("payload_bytes"),
                             F.sha1(payload.cast("binary")).alias("payload_digest"))
     headers = stored(measured.drop("payload"), "warc-headers")
-    revisits = stored(headers.join(resolve_revisits(headers, min_payload), "page_id"), "warc-revisits")
+    revisits = stored(resolve_revisits(headers, min_payload), "warc-revisits")
     mean_bytes = headers.agg(F.avg("payload_bytes")).first()[0] or 0
-    responses = without_ids(measured, revisits.select("page_id"), "page_id")
+    version = F.struct("page_id", "payload_digest").alias("version")
+    responses = without_ids(measured.select("*", version), revisits.select(version), "version")
     # Two line ends close every record, so a text writer with that separator writes archives.
     (responses.select(_record("page_id", F.col("payload"))).unionByName(revisits.select(_record("page_id", None)))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
