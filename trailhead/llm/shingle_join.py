@@ -87,9 +87,12 @@ def _piece_word_hashes(piece: bytes) -> np.ndarray:
     return (sums[ends] - sums[starts]) * _DOWN[starts]
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """Hashes of the words of a text, split at ASCII white space, with A to Z in lower case."""
-    data = text.encode("utf-8", "replace").translate(_SPACES)
+def word_hashes(text: str, codes: bytes = _SPACES) -> np.ndarray:
+    """Hashes of the words of a text, split at ASCII white space, with A to Z in lower case.
+
+    ``codes`` gives the byte that stands for each byte of the text; spaces separate words.
+    """
+    data = text.encode("utf-8", "replace").translate(codes)
     if len(data) <= PIECE:
         return _piece_word_hashes(data)
     parts, at = [], 0
