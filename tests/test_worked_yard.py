@@ -156,23 +156,6 @@ def test_history_checks_read_the_stored_history(spark, sf001, tmp_path):
         assert stored == sorted(map(tuple, check(spark, sf001).collect()))
 
 
-def test_processed_trailers_cover_the_whole_history(spark, sf001, tmp_path):
-    planned = yard_checks.run_processed_trailers(spark, sf001).agg(F.min("first_snapshot_date")).first()[0]
-    assert planned == DAY(2026, 12, 1)
-    path = str(tmp_path / "history")
-    yard.build_yard_history(spark, yard.load_yard_inputs(spark, sf001), path, yard.history_clocks("2026-12-12 00:00:00", 2))
-    stored = yard_checks.run_processed_trailers(spark, "no-such-folder", history_path=path)
-    assert stored.agg(F.min("first_snapshot_date"), F.max("last_snapshot_date")).first() == (DAY(2026, 12, 10), DAY(2026, 12, 11))
-
-
-def test_history_clocks_of_days_with_and_without_pings(spark):
-    times = [AT(2026, 1, 1, 5), AT(2026, 1, 2), AT(2026, 1, 5, 9), AT(2026, 1, 9)]
-    positions = _positions(spark, [("v", "t", "o", None, "B", None, None, "TRAILER", t) for t in times])
-    clocks = yard.all_history_clocks(positions, "2026-01-08 00:00:00")
-    assert clocks == ["2026-01-02 00:00:00", "2026-01-05 00:00:00", "2026-01-08 00:00:00"]
-    assert yard.all_history_clocks(positions.limit(0), "2026-01-08 00:00:00") == ["2026-01-08 00:00:00"]
-
-
 def test_preview_reads_any_table(spark, sf001):
     query = "SELECT count(*) AS n FROM gate_events e JOIN facility_nodes f ON e.region_id = -1 AND f.region_id = -1"
     assert [tuple(r) for r in preview.run_query_preview(spark, sf001, query).collect()] == [(1, 1, "n", '{"n":0}')]

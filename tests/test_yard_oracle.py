@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from trailhead.plans import yard, yard_checks
+from trailhead.plans import yard, yard_checks, yard_history
 from trailhead.plans import yard_sql as S
 
 CASES = [
@@ -37,6 +37,9 @@ CASES = [
     ("gate_feed_latency", yard_checks.run_gate_feed_latency, S.GATE_FEED_LATENCY_SQL),
     ("carrier_appointment_punctuality", yard_checks.run_carrier_appointment_punctuality,
      S.CARRIER_APPOINTMENT_PUNCTUALITY_SQL),
+    ("yard_history_checks", yard_history.run_history_checks, S.YARD_HISTORY_CHECKS_SQL),
+    ("processed_trailers_weekly", yard_history.run_processed_trailers_weekly, S.PROCESSED_TRAILERS_WEEKLY_SQL),
+    ("dwell_bridge", yard_history.run_dwell_bridge, S.DWELL_BRIDGE_SQL),
 ]
 
 

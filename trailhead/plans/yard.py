@@ -16,12 +16,13 @@ snapshot is staged, audited for key uniqueness and only then published.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trailhead.functions import round_half_away, safe_double, safe_int, safe_timestamp
-from trailhead.functions.time import epoch_micros, seconds_between_truncated
+from trailhead.functions.time import seconds_between_truncated
 from trailhead.operators.dedup import latest_per_key, top_ranked_rows
 from trailhead.operators.quality import key_audit
 from trailhead.operators.sinks import append_partitions, stage_and_publish
@@ -81,14 +82,12 @@ def _lifecycle(events: DataFrame, keys: list[str], local_tz: str | None) -> Data
         F.max(F.when(F.col("event_type").isin(CHECKOUT_TYPES), F.col("event_time"))).alias("checkout_time"),
         F.count_if(F.col("event_type") == "LOCATION_AUDIT").cast("long").alias("location_changes"),
     )
-    if not local_tz:
-        return agg
-    return agg.select(
-        *keys, "equipment_visit_id", "equipment_number",
-        F.convert_timezone(F.lit("UTC"), F.lit(local_tz), "checkin_time").alias("checkin_time"),
-        F.convert_timezone(F.lit("UTC"), F.lit(local_tz), "checkout_time").alias("checkout_time"),
-        "location_changes",
-    )
+    return _in_zone(agg, local_tz) if local_tz else agg
+
+
+def _in_zone(lifecycle: DataFrame, local_tz: str) -> DataFrame:
+    return lifecycle.withColumns({c: F.convert_timezone(F.lit("UTC"), F.lit(local_tz), c)
+                                  for c in ("checkin_time", "checkout_time")})
 
 
 def with_dwell(lifecycle: DataFrame, as_of: str) -> DataFrame:
@@ -264,17 +263,24 @@ def building_code_matches(positions: DataFrame, facilities: DataFrame) -> DataFr
 
 # --------------------------------------------------------------------------- snapshot
 
-def _dwell_by_run(events: DataFrame, runs: list[SnapshotRun], lookback_days: int = 8) -> DataFrame:
-    """Visit lifecycle and dwell for every run in one aggregation.
+def _dwell_by_run(events: DataFrame, runs: list[SnapshotRun], pings: DataFrame, lookback_days: int = 8) -> DataFrame:
+    """Visit lifecycle and dwell for every run, from one scan of the events.
 
-    Each event is tagged with the runs whose lookback window holds it, so
-    overlapping windows share one scan and one shuffle.
+    ``runs`` are in order of their clocks, so an event that the window of one
+    run holds is held by all earlier ones too.  Events are first reduced per
+    visit and stretch between two windows' starts; only these few rows meet the
+    runs, and only where a run's ``pings`` name the visit.
     """
     cuts = [(as_of_datetime(r.clock) - dt.timedelta(days=lookback_days)).isoformat(sep=" ") for r in runs]
-    ev = events.where((F.col("region_id") == 1) & (F.col("event_time") > _ts(min(cuts))))
-    tags = F.array(*[F.when(F.col("event_time") > _ts(c), F.lit(k)) for k, c in enumerate(cuts)])
-    ev = ev.withColumn(RUN, F.explode(F.array_compact(tags)))
-    local = _lifecycle(ev, [RUN], "US/Pacific")
+    ev = events.where((F.col("region_id") == 1) & (F.col("event_time") > _ts(cuts[0])))
+    held_by = reduce(Column.__add__, [(F.col("event_time") > _ts(c)).cast("int") for c in cuts])
+    stretches = _lifecycle(ev.withColumn("_held_by", held_by), ["_held_by"], None)
+    named = pings.select(RUN, F.col("equipment_visit_id").alias("_visit")).distinct()
+    visits = (stretches.join(named, (F.col("equipment_visit_id") == F.col("_visit")) & (F.col(RUN) < F.col("_held_by")))
+              .groupBy(RUN, "equipment_visit_id", "equipment_number")
+              .agg(F.min("checkin_time").alias("checkin_time"), F.max("checkout_time").alias("checkout_time"),
+                   F.sum("location_changes").alias("location_changes")))
+    local = _in_zone(visits, "US/Pacific")
     clock = F.element_at(F.array(*[_ts(r.clock) for r in runs]), (F.col(RUN) + 1).cast("int"))
     end = F.coalesce(F.col("checkout_time"), clock)
     seconds = seconds_between_truncated(F.col("checkin_time"), end)
@@ -316,8 +322,10 @@ def yard_snapshots(
     facilities = facility_dimension(nodes, hourly)
     current = current_appointments(appointments)
     fallback = trailer_fallback_appointments(current)
-    dwell = _dwell_by_run(events, runs)
-    pos = building_code_matches(_latest_positions_by_run(_position_runs(positions, runs)), facilities)
+    runs = sorted(runs, key=lambda run: run.clock)
+    pings = _position_runs(positions, runs)
+    dwell = _dwell_by_run(events, runs, pings)
+    pos = building_code_matches(_latest_positions_by_run(pings), facilities)
 
     d = dwell.select(
         F.col(RUN).alias("_d_run"), F.col("equipment_visit_id").alias("_d_visit"),
@@ -418,9 +426,16 @@ def publish_yard_snapshot(spark: SparkSession, snapshot: DataFrame, live_base: s
                              dist_key="equipment_visit_id", sort_keys=["snapshot_date", "facility_code"])
 
 
-def append_yard_history(snapshot: DataFrame, history_path: str) -> None:
-    """Add a day's snapshot to the history; re-running the day replaces it."""
-    append_partitions(snapshot.select(*SNAPSHOT_COLUMNS), history_path, "snapshot_date")
+def append_yard_history(snapshot: DataFrame, history_path: str) -> tuple[dt.date | None, dt.date | None]:
+    """Add a day's snapshot to the history; re-running the day replaces it.
+
+    Returns the first and last date written, without another pass.
+    """
+    written = Observation()
+    dated = snapshot.select(*SNAPSHOT_COLUMNS).observe(written, F.min("snapshot_date").alias("first"),
+                                                       F.max("snapshot_date").alias("last"))
+    append_partitions(dated, history_path, "snapshot_date")
+    return written.get["first"], written.get["last"]
 
 
 def build_yard_history(spark: SparkSession, inputs: dict[str, DataFrame], history_path: str,
@@ -460,18 +475,6 @@ def history_clocks(as_of: str, days: int = 5) -> list[str]:
     return [(end - dt.timedelta(days=days - 1 - i)).isoformat(sep=" ") for i in range(days)]
 
 
-def all_history_clocks(positions: DataFrame, as_of: str) -> list[str]:
-    """Clocks of the daily runs up to ``as_of`` that together hold every day of pings.
-
-    Runs without new pings write the same day again, so only the last of them is named.
-    """
-    age = epoch_micros(_ts(as_of)) - epoch_micros(F.col("updated_timestamp"))
-    first_run = F.floor((age - 1) / 86_400_000_000).cast("int")  # in days before as_of
-    seen = positions.where(F.col("updated_timestamp") < _ts(as_of)).select(first_run.alias("days")).distinct()
-    days = sorted((r["days"] for r in seen.collect()), reverse=True)
-    return [(as_of_datetime(as_of) - dt.timedelta(days=d)).isoformat(sep=" ") for d in [*(d + 1 for d in days[1:]), 0]]
-
-
 # --------------------------------------------------------------------------- runs
 
 def run_visit_lifecycle(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:

@@ -19,22 +19,33 @@ def _dec(c: str):
 
 # --------------------------------------------------------------------------- history
 
-def processed_trailers(history: DataFrame) -> DataFrame:
-    """One row per checked-out visit with its final dwell.
+def visit_days(history: DataFrame) -> DataFrame:
+    """One row per visit and snapshot date: its check-out, dwell and facilities among checked-out rows.
 
-    Two partial aggregations: per (visit, date) first, then per visit taking
-    the values of the latest date with ``max_by``.
+    Visits that are still open have a row without them, so that every date of
+    the history has rows here.
     """
-    closed = history.where(F.col("checkout_time").isNotNull())
-    per_day = closed.groupBy("equipment_visit_id", "snapshot_date").agg(
-        F.max("checkout_time").alias("checkout_time"), F.max("yard_dwell_hours").alias("yard_dwell_hours"))
-    return per_day.groupBy("equipment_visit_id").agg(
+    closed = F.col("checkout_time").isNotNull()
+    return history.groupBy("snapshot_date", "equipment_visit_id").agg(
+        F.max("checkout_time").alias("checkout_time"),
+        F.max(F.when(closed, F.col("yard_dwell_hours"))).alias("yard_dwell_hours"),
+        F.sort_array(F.collect_set(F.when(closed, F.col("facility_code")))).alias("facility_codes"))
+
+
+def final_visits(days: DataFrame) -> DataFrame:
+    """Processed trailers from :func:`visit_days`: each checked-out visit as its last date shows it."""
+    return days.where(F.col("checkout_time").isNotNull()).groupBy("equipment_visit_id").agg(
         F.min("snapshot_date").alias("first_snapshot_date"),
         F.max("snapshot_date").alias("last_snapshot_date"),
-        F.max_by(F.struct("checkout_time", "yard_dwell_hours"), "snapshot_date").alias("_last"),
+        F.max_by(F.struct("checkout_time", "yard_dwell_hours", "facility_codes"), "snapshot_date").alias("_last"),
         F.count(F.lit(1)).cast("long").alias("snapshot_days"),
     ).select("equipment_visit_id", "first_snapshot_date", "last_snapshot_date",
-             "_last.checkout_time", "_last.yard_dwell_hours", "snapshot_days")
+             "_last.checkout_time", "_last.yard_dwell_hours", "snapshot_days", "_last.facility_codes")
+
+
+def processed_trailers(history: DataFrame) -> DataFrame:
+    """One row per checked-out visit with its final dwell."""
+    return final_visits(visit_days(history)).drop("facility_codes")
 
 
 def daily_inbound(history: DataFrame) -> DataFrame:
@@ -345,13 +356,10 @@ def _history(spark: SparkSession, base_dir: str, as_of: str | None,
 
 def run_processed_trailers(spark: SparkSession, base_dir: str, as_of: str | None = None,
                            history_path: str | None = None) -> DataFrame:
-    """Checked-out visits of the whole history: the stored one at
-    ``history_path``, or without a path every day that the sources hold."""
+    """Checked-out visits of the whole stored history, or without a path of the last five daily runs."""
     if history_path:
         return processed_trailers(yard.read_yard_history(spark, history_path))
-    inputs = yard.load_yard_inputs(spark, base_dir)
-    clocks = yard.all_history_clocks(inputs["positions"], resolve_as_of(spark, as_of))
-    return processed_trailers(yard.history_plan(inputs, clocks))
+    return processed_trailers(_history(spark, base_dir, as_of, None)[0])
 
 
 def run_inbound_trend(spark: SparkSession, base_dir: str, as_of: str | None = None,

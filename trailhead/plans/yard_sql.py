@@ -296,12 +296,12 @@ def _history(clocks: list[tuple[str, str]]) -> str:
 
 YARD_HISTORY_APPEND_SQL = _history(_HISTORY_CLOCKS)
 
-# Every day with positions: 1 to 30 December.
-_ALL_CLOCKS = [(str(dt.datetime(2026, 12, day + 1)), str(dt.datetime(2026, 12, day + 1) - dt.timedelta(days=8)))
+# A month of daily runs: every midnight from 2 to 31 December.
+_MONTH_CLOCKS = [(str(dt.datetime(2026, 12, day + 1)), str(dt.datetime(2026, 12, day + 1) - dt.timedelta(days=8)))
                for day in range(1, 31)]
 
 PROCESSED_TRAILERS_SQL = f"""
-WITH h AS ({_history(_ALL_CLOCKS)}),
+WITH h AS ({YARD_HISTORY_APPEND_SQL}),
 d AS (SELECT equipment_visit_id, snapshot_date, max(checkout_time) AS checkout_time, max(yard_dwell_hours) AS dwell
       FROM h WHERE checkout_time IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY equipment_visit_id ORDER BY snapshot_date DESC) AS rn,
@@ -383,3 +383,53 @@ SELECT carrier_code, CAST(count(*) AS BIGINT) AS appointments, CAST(count(arriva
        round(sum(late_s) FILTER (WHERE late_s > 0) / count(*) FILTER (WHERE late_s > 0) / 60, 2) AS mean_late_minutes
 FROM c GROUP BY carrier_code
 """
+
+_MONTH = f"""
+month AS ({_history(_MONTH_CLOCKS)}),
+last_day AS (SELECT equipment_visit_id, max(snapshot_date) AS last_date FROM month WHERE checkout_time IS NOT NULL GROUP BY 1),
+visits AS (SELECT equipment_visit_id, last_date, max(checkout_time) AS checkout, max(yard_dwell_hours) AS dwell,
+                  list_distinct(list(facility_code)) AS facilities
+           FROM month JOIN last_day USING (equipment_visit_id)
+           WHERE snapshot_date = last_date AND checkout_time IS NOT NULL GROUP BY 1, 2)
+"""
+
+YARD_HISTORY_CHECKS_SQL = f"""
+WITH {_MONTH},
+sites AS (SELECT snapshot_date AS d, facility_code AS f, sum(inbound_check) AS n FROM month GROUP BY 1, 2),
+silent AS (SELECT a.d, count(*) AS n FROM sites a JOIN sites b ON b.f = a.f AND b.d = a.d - 1 AND a.n = 0 AND b.n > 100 GROUP BY 1),
+days AS (SELECT snapshot_date AS d, count(*) AS total, sum(inbound_check) AS inbound,
+                sum(CAST(yard_dwell_hours AS DECIMAL(20, 2))) FILTER (WHERE inbound_check = 1 AND yard_dwell_hours > 0) AS hours,
+                count(*) FILTER (WHERE inbound_check = 1 AND yard_dwell_hours > 0) AS n FROM month GROUP BY 1),
+means AS (SELECT *, CASE WHEN n > 0 THEN CAST(round(CAST(hours AS DOUBLE) / n / 24, 2) AS DOUBLE) END AS mean FROM days)
+SELECT a.d AS snapshot_date, CAST(a.total AS BIGINT) AS total_rows, CAST(a.inbound AS BIGINT) AS inbound,
+       CAST(a.inbound - b.inbound AS BIGINT) AS inbound_change, coalesce(abs(a.inbound - b.inbound) > 5000, false) AS jump_alert,
+       CAST(coalesce(s.n, 0) AS BIGINT) AS silent_facilities, a.mean AS avg_dwell_days,
+       coalesce(a.mean BETWEEN 1.5 AND 4, false) AS dwell_in_band,
+       (SELECT count(*) FROM visits WHERE last_date = a.d) AS processed_visits
+FROM means a LEFT JOIN means b ON b.d = a.d - 1 LEFT JOIN silent s ON s.d = a.d
+"""
+
+PROCESSED_TRAILERS_WEEKLY_SQL = f"""
+WITH {_MONTH}
+SELECT CAST(isoyear(checkout) AS INTEGER) AS iso_year, CAST(week(checkout) AS INTEGER) AS iso_week, facility_code,
+       count(*) AS processed_visits, count(dwell) AS dwell_visits,
+       CAST(sum(CASE WHEN dwell IS NOT NULL THEN greatest(CAST(dwell AS DECIMAL(20, 2)), 0) END) AS DOUBLE) / count(dwell)
+         AS mean_dwell_hours
+FROM (SELECT checkout, dwell, unnest(facilities) AS facility_code FROM visits) GROUP BY 1, 2, 3
+"""
+
+DWELL_BRIDGE_SQL = f"""
+WITH weekly AS ({PROCESSED_TRAILERS_WEEKLY_SQL}),
+w AS (SELECT *, CAST(strptime(iso_year || '-' || iso_week || '-1', '%G-%V-%u') AS DATE) AS monday,
+             mean_dwell_hours * dwell_visits AS total FROM weekly WHERE dwell_visits > 0),
+network AS (SELECT monday, sum(dwell_visits) AS n FROM w GROUP BY 1),
+keys AS (SELECT DISTINCT now.monday, f.facility_code FROM network now JOIN network old ON old.monday = now.monday - 7
+         JOIN w f ON f.monday IN (now.monday, old.monday))
+SELECT CAST(isoyear(k.monday) AS INTEGER) AS iso_year, CAST(week(k.monday) AS INTEGER) AS iso_week, k.facility_code,
+       coalesce(a.dwell_visits, 0) AS dwell_visits, coalesce(b.dwell_visits, 0) AS previous_dwell_visits,
+       a.mean_dwell_hours, b.mean_dwell_hours AS previous_mean_dwell_hours,
+       coalesce(a.total, 0) / (SELECT n FROM network WHERE monday = k.monday)
+         - coalesce(b.total, 0) / (SELECT n FROM network WHERE monday = k.monday - 7) AS contribution_hours
+FROM keys k LEFT JOIN w a ON a.monday = k.monday AND a.facility_code = k.facility_code
+            LEFT JOIN w b ON b.monday = k.monday - 7 AND b.facility_code = k.facility_code
+"""
