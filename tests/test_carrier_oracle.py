@@ -19,6 +19,9 @@ CASES = [
     ("carrier_dwell_enrichment", carriers.run_carrier_dwell_enrichment, S.CARRIER_DWELL_ENRICHMENT_SQL),
     ("blank_destination_alerts", carriers.run_blank_destination_alerts, S.BLANK_DESTINATION_ALERTS_SQL),
     ("risk_tier_counts", carriers.run_risk_tier_counts, S.RISK_TIER_COUNTS_SQL),
+    ("carrier_dwell_history", carriers.run_carrier_dwell_history, S.CARRIER_DWELL_HISTORY_SQL),
+    ("quarantine_replay", carriers.run_quarantine_replay, S.QUARANTINE_REPLAY_SQL),
+    ("carrier_feed_gaps", carriers.run_carrier_feed_gaps, S.CARRIER_FEED_GAPS_SQL),
     ("join_key_audit", carriers.run_join_key_audit, S.JOIN_KEY_AUDIT_SQL),
 ]
 

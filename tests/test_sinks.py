@@ -93,9 +93,9 @@ def test_window_replacement_on_disk(spark):
     replace_window_partitions(spark, first, target, "load_date", "2026-12-01", f"{folder}/s1")
     batch = spark.createDataFrame([(5, d(2026, 12, 27)), (6, d(2026, 12, 28))], "id int, load_date date")
     replace_window_partitions(spark, batch, target, "load_date", "2026-12-24", f"{folder}/s2")
-    assert sorted(r.id for r in read_window_table(spark, target).collect()) == [1, 4, 5, 6]
+    assert sorted(r.id for r in read_window_table(spark, target, first.schema).collect()) == [1, 4, 5, 6]
     replace_window_partitions(spark, batch, target, "load_date", "2026-12-24", f"{folder}/s3")
-    assert sorted(r.id for r in read_window_table(spark, target).collect()) == [1, 4, 5, 6]
+    assert sorted(r.id for r in read_window_table(spark, target, first.schema).collect()) == [1, 4, 5, 6]
 
 
 def test_consolidation_in_runs_equals_one_run(spark, sf001):

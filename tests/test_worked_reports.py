@@ -148,3 +148,11 @@ def test_key_overlap_lists_days_without_rows(spark):
                                    "equipment_visit_id string, event_time timestamp_ntz")
     found = yard_checks.key_overlap(positions, events, "2026-06-01", "2026-06-02")
     assert _rows(found, "day", "in_both", "only_new", "only_legacy") == {(DAY(2026, 6, 1), 1, 1, 1), (DAY(2026, 6, 2), 0, 0, 0)}
+
+
+def test_an_extract_without_rows_gives_an_empty_report(spark):
+    empty = _metrics(spark, [])
+    built = reports.build_metric_report(empty)
+    assert built.passed and built.rows.count() == 0
+    assert reports.network_rollup(empty, []).count() == 0
+    assert reports.top_sites_section(empty, []).count() == 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from trailhead.operators.tables import new_version_path, path_exists, publish_version
 
@@ -56,28 +57,26 @@ def replace_window_partitions(spark: SparkSession, batch: DataFrame, target: str
     window, never the older history.  A window date that has old rows but no
     new ones receives a single tombstone row, which makes the overwrite
     replace that partition too; readers skip tombstones
-    (:func:`read_window_table`).  The dates are a bounded list of days.
+    (:func:`read_window_table`).  A batch without rows is valid, also for a
+    new target.  The dates are a bounded list of days.
     """
     batch.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
-    new_dates = {r[0] for r in staged.select(date_col).distinct().collect()}
-    old_dates = set()
-    if path_exists(spark, target):
-        old_dates = {r[0] for r in spark.read.parquet(target)
-                     .where(F.col(date_col) >= F.lit(since).cast("date")).select(date_col).distinct().collect()}
+    staged = spark.read.schema(batch.schema).parquet(staging)
     out = staged.withColumn(TOMBSTONE, F.lit(False))
-    emptied = sorted(d for d in old_dates - new_dates if d is not None)
-    if emptied:
-        marks = spark.createDataFrame([(d,) for d in emptied], f"{date_col} date")
+    if path_exists(spark, target):
+        window = read_window_table(spark, target, batch.schema).where(F.col(date_col) >= F.lit(since).cast("date"))
+        emptied = window.select(date_col).distinct().join(staged, date_col, "left_anti").collect()
         fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in staged.schema.fields if f.name != date_col]
+        marks = spark.createDataFrame(emptied, f"{date_col} date")
         out = out.unionByName(marks.select(*fill, date_col, F.lit(True).alias(TOMBSTONE)))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col).parquet(target))
 
 
-def read_window_table(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of a table maintained by :func:`replace_window_partitions`."""
-    return spark.read.parquet(target).where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
+def read_window_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """Rows of a table maintained by :func:`replace_window_partitions`; ``schema`` is that of its batches."""
+    stored = StructType([*schema.fields, StructField(TOMBSTONE, BooleanType())])
+    return spark.read.schema(stored).parquet(target).where(~F.col(TOMBSTONE)).select(*schema.names)
 
 
 def upsert_by_sequence(

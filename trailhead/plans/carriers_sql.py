@@ -52,16 +52,22 @@ _PICKUP = f"""
   END
 """
 
-_NORMALIZED_ALL = f"""
+
+def _normalized(carriers: str, pickup: str = _PICKUP, extra: str = "") -> str:
+    """Canonical rows of the listed carriers, exact repeats included."""
+    return f"""
   SELECT carrier AS carrier_code, {_strip('fields[1]')} AS load_id, {_strip('fields[2]')} AS trailer_id,
          {_fac('fields[3]')} AS origin_facility, {_fac('fields[4]')} AS raw_destination,
-         {_PICKUP} AS pickup_date,
+         {pickup} AS pickup_date,
          CASE WHEN length(fields[6]) > 0 THEN 'IN_TRANSIT' ELSE 'AT_DESTINATION' END AS current_stage,
-         CAST(try_strptime(regexp_extract(file_name, '([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS load_date
-  FROM ({_FIRST})
-  WHERE is_data AND carrier IN ('CARRIER_A', 'CARRIER_B', 'CARRIER_C', 'CARRIER_D') AND len(fields) = 6
+         CAST(try_strptime(regexp_extract(file_name, '([0-9]{{8}})', 1), '%Y%m%d') AS DATE) AS load_date {extra}
+  FROM ({_FIRST}) WHERE is_data AND carrier IN ({carriers}) AND len(fields) = 6
 """
 
+
+_CONFIGURED = "'CARRIER_A', 'CARRIER_B', 'CARRIER_C', 'CARRIER_D'"
+_NORMALIZED_ALL = _normalized(_CONFIGURED)
+
 CARRIER_FEED_NORMALIZE_SQL = f"SELECT DISTINCT * FROM ({_NORMALIZED_ALL})"
 
 MID_LEG_LOADS_SQL = f"""
@@ -178,3 +184,43 @@ SELECT candidate, CAST(left_rows AS BIGINT) AS left_rows, CAST(matched_rows AS B
        CASE WHEN matched_rows > 0 THEN joined_rows / matched_rows END AS fanout
 FROM c
 """
+
+_LANDED = f"""
+  SELECT carrier_code, load_id, trailer_id, origin_facility, raw_destination, pickup_date, current_stage, load_date,
+         min(landed_at) AS landed_at,
+         least(TIMESTAMP '2026-12-31 12:00:00', load_date + INTERVAL 7 DAY + INTERVAL 12 HOUR) AS run_at
+  FROM ({_normalized(_CONFIGURED, extra=", landed_at")}) WHERE load_date >= DATE '2026-11-25' GROUP BY ALL
+"""
+
+# Twice-daily runs from 2 to 31 December: a date keeps what the noon run seven days later wrote, or the last run.
+CARRIER_DWELL_HISTORY_SQL = f"""
+WITH e AS (
+  SELECT l.load_id, l.carrier_code, l.trailer_id, l.origin_facility,
+         coalesce(s.final_destination, l.raw_destination) AS destination_facility, l.pickup_date,
+         CAST(NULL AS DATE) AS delivery_date, l.current_stage, l.load_date,
+         CAST(CASE WHEN a.checkin_datetime IS NOT NULL AND l.current_stage = 'AT_DESTINATION'
+                   THEN date_diff('hour', date_trunc('hour', a.checkin_datetime), l.run_at) END AS BIGINT) AS dwell_hours
+  FROM ({_LANDED}) l
+  LEFT JOIN inbound_appointments a
+    ON a.trailer_id = l.trailer_id AND a.scheduled_datetime >= CAST(l.pickup_date AS TIMESTAMP)
+   AND a.status IN ('ARRIVED', 'CHECKED_IN', 'SCHEDULED', 'NEW')
+  LEFT JOIN load_summary s ON s.shipment_id = l.load_id
+  WHERE l.landed_at < l.run_at)
+SELECT *, CASE WHEN dwell_hours >= 120 THEN 'Critical' WHEN dwell_hours >= 72 THEN 'High'
+               WHEN dwell_hours >= 24 THEN 'Watch' ELSE 'Normal' END AS risk_tier FROM e
+"""
+
+QUARANTINE_REPLAY_SQL = f"SELECT DISTINCT * FROM ({_normalized(chr(39) + 'CARRIER_E' + chr(39), _PICKUP.replace('CARRIER_A', 'CARRIER_E'))})"
+
+CARRIER_FEED_GAPS_SQL = f"""
+WITH l AS (SELECT DISTINCT carrier_code, load_date FROM ({CARRIER_FEED_NORMALIZE_SQL}) WHERE load_date IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series((SELECT min(load_date) FROM l), DATE '2026-12-30', INTERVAL 1 DAY)) AS DATE) AS d),
+c AS (SELECT unnest([{_CONFIGURED}]) AS carrier_code),
+m AS (SELECT carrier_code, d FROM c, days EXCEPT SELECT carrier_code, load_date FROM l),
+last AS (SELECT carrier_code, max(load_date) AS d FROM l WHERE load_date < DATE '2026-12-31' GROUP BY 1)
+SELECT carrier_code, last.d AS last_load_date,
+       (SELECT count(*) FROM m WHERE m.carrier_code = c.carrier_code) AS missing_days,
+       coalesce((SELECT list(d ORDER BY d) FROM m WHERE m.carrier_code = c.carrier_code), []) AS missing_dates,
+       coalesce(DATE '2026-12-31' - last.d > 2, true) AS silent
+FROM c LEFT JOIN last USING (carrier_code)
+"""

@@ -84,9 +84,13 @@ def _label(week) -> F.Column:
     return F.concat(F.lit("WK"), F.col(week).cast("string")) if isinstance(week, str) else F.lit(f"WK{week}")
 
 
+def _period_array(periods: list[tuple[int, int]]) -> F.Column:
+    rows = [F.struct(F.lit(y).alias("year"), F.lit(w).alias("week")) for y, w in periods]
+    return F.array(*rows).cast("array<struct<year:int,week:int>>")
+
+
 def _periods_frame(df: DataFrame, periods: list[tuple[int, int]]) -> DataFrame:
-    arr = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(w).alias("week")) for y, w in periods])
-    return df.sparkSession.range(1).select(F.explode(arr).alias("p")).select("p.year", "p.week")
+    return df.sparkSession.range(1).select(F.explode(_period_array(periods)).alias("p")).select("p.year", "p.week")
 
 
 def _in_periods(periods: list[tuple[int, int]]):
@@ -131,13 +135,11 @@ def top_sites_section(df: DataFrame, periods: list[tuple[int, int]], config: Rep
     The (site x period) grid is the top-N list times the fixed period list,
     built by exploding the period array on each top site (no join).
     """
-    latest_year, latest_week = periods[-1]
     top = (site_ranking(df, config)
-           .where((F.col("year") == latest_year) & (F.col("week") == latest_week) & (F.col("site_rank") <= config.top_n))
+           .where(_in_periods(periods[-1:]) & (F.col("site_rank") <= config.top_n))
            .select("site_rank", "node",
                    F.concat(F.col("node"), F.lit(" | "), F.coalesce("facility_type", F.lit(""))).alias("label")))
-    arr = F.array(*[F.struct(F.lit(y).alias("year"), F.lit(w).alias("week")) for y, w in periods])
-    grid = top.select("*", F.explode(arr).alias("p")).select("site_rank", "node", "label", "p.year", "p.week")
+    grid = top.select("*", F.explode(_period_array(periods)).alias("p")).select("site_rank", "node", "label", "p.year", "p.week")
     sums = (df.where((F.col("grain") == config.site_grain) & _in_periods(periods))
               .groupBy(F.col("node").alias("_node"), F.col("year").alias("_year"), F.col("week").alias("_week"))
               .agg(F.sum(config.rank_metric).alias("_v")))
@@ -195,14 +197,14 @@ class MetricReport:
 
 
 def build_metric_report(df: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> MetricReport:
-    """Validate, then assemble the long report rows; no rows when validation fails."""
+    """Validate, then assemble the long report rows; no rows when validation fails or the extract is empty."""
     validation = validate_report_input(df, config)
     passed = bool(validation.select(F.bool_and("passed")).first()[0])
     schema = ("section string, node_key string, label string, year int, week int, period_label string, "
               "metric string, value double")
-    if not passed:
-        return MetricReport(df.sparkSession.createDataFrame([], schema), validation, None, None, False)
-    periods = report_periods(df, config.period_count)
+    periods = report_periods(df, config.period_count) if passed else []
+    if not periods:
+        return MetricReport(df.sparkSession.createDataFrame([], schema), validation, None, None, passed)
     rollup = network_rollup(df, periods, config)
     top = top_sites_section(df, periods, config)
     share = share_of_network(top, df, periods, config)

@@ -90,10 +90,11 @@ def tag_feed_lines(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_LAYOU
     ).withColumn("n_fields", F.size("fields"))
 
 
-def parse_feed_lines(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_LAYOUTS) -> DataFrame:
-    """One row per data line of every landing: carrier, field count, fields."""
+def parse_feed_lines(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_LAYOUTS,
+                     keep_line: bool = False) -> DataFrame:
+    """One row per data line of every landing: carrier, field count, fields, and the raw line if asked for."""
     return (tag_feed_lines(lines, layouts).where("is_data")
-            .select("file_name", "landed_at", "line_no", "carrier", "n_fields", "fields"))
+            .select("file_name", "landed_at", "line_no", "carrier", "n_fields", "fields", *["line"] * keep_line))
 
 
 def first_landings(lines: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def normalize_feed_rows(parsed: DataFrame, layouts: dict[str, FeedLayout] = FEED
         parse_pickup_date(F.col("_pickup_text"), F.col("carrier"), layouts).alias("pickup_date"),
         F.when(F.length(f["next_leg"]) > 0, "IN_TRANSIT").otherwise("AT_DESTINATION").alias("current_stage"),
         F.expr("try_to_date(regexp_extract(file_name, '([0-9]{8})', 1), 'yyyyMMdd')").alias("load_date"),
-        "file_name",
+        "file_name", "landed_at",
     )
     return rows, quarantine
 
@@ -161,14 +162,19 @@ def consolidate_feeds(lines: DataFrame, layouts: dict[str, FeedLayout] = FEED_LA
 
 
 def as_raw_dwell(rows: DataFrame) -> DataFrame:
-    """Canonical rows in the raw dwell table's layout (no next leg or delivery yet)."""
+    """Canonical rows in the raw dwell table's layout (no next leg or delivery yet), with their arrival time."""
     return rows.select(
         "load_id", "carrier_code", "trailer_id", "origin_facility", "raw_destination",
         F.lit(None).cast("string").alias("next_facility"), "pickup_date",
-        F.lit(None).cast("date").alias("delivery_date"), "current_stage", "load_date",
+        F.lit(None).cast("date").alias("delivery_date"), "current_stage", "load_date", "landed_at",
     )
 
 
+def distinct_loads(rows: DataFrame) -> DataFrame:
+    """Exact repeats within a carrier and load date kept once, as of their first arrival."""
+    return rows.groupBy(*NORMALIZED_COLUMNS).agg(F.min("landed_at").alias("landed_at"))
+
+
 def loaded_on_dates(loaded: DataFrame, batch: DataFrame) -> DataFrame:
     """Already-loaded canonical rows on the batch's load dates only.
 
