@@ -128,3 +128,12 @@ def test_a_very_long_word_leaves_the_other_shingles_unchanged():
         # the same word in the same place of another stretch
         assert set(shingle_set(f"{blob} {after}")) <= set(found)
         assert len(set(shingle_set(f"{blob}y {after}")) - set(found)) == 1
+
+
+def test_near_misses_of_a_large_group_are_not_compared_with_its_members(corpus):
+    base = prose(21, 146, 90_000)
+    close = [edited(base, i) for i in range(0, 146, 2)]
+    misses = [edited(base, *range(i, i + 126, 18)) for i in range(18)]  # seven edits leave too little in common
+    texts = [base, *close, *misses, edited(misses[3], 1), " ".join(base.split()[:128]), " ".join(base.split()[20:])]
+    rows = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(corpus(texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute_force(texts)

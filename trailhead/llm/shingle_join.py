@@ -6,15 +6,17 @@ Two documents are linked when their sets have a Jaccard similarity of at least
 1. Documents with equal sets are taken as one.
 2. Documents that agree in a min-hash are compared with the smallest id among
    them.  The links found this way form groups.
-3. A matrix of shingles by groups holds the union of each group's shingles.
-   Counting the shingles that a document shares with a group bounds its
-   similarity to every member; only groups that can still hold a partner are
-   opened, and the document is compared with their members.
-
-Step 3 misses no link.  It needs only the rarest shingles of each set: with
-one common order of all shingles, two similar sets share some of their first
-ones (``prefix_size``).  Frequent shingles come last in that order, so a
-passage that many documents share brings no comparisons by itself.
+3. A matrix of shingles by groups holds the union of each group's shingles,
+   with the sizes of their holders and how many shingles these have from there
+   on.  That bounds how much a document can share with any member; only groups
+   that can still hold a partner are opened, and the document is compared with
+   their members.
+
+Step 3 misses no link.  All sets list their shingles in one common order, rare
+before frequent ones.  Two similar sets share so many that the first shared
+one comes early in both lists, and earlier still in the shorter set's
+(``enough``).  A passage that many documents share comes late, and documents
+that are almost, but not quite, similar leave too little behind it.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -43,9 +45,6 @@ COUNTED_TOGETHER, OFTEN = 4 << 20, 3
 #: At most this many frequent shingles are ordered by their counts: 12 MB.
 MAX_FREQUENT = 1 << 20
 
-#: Groups of up to this many members are opened as a whole; in larger ones, shingles of more members are common.
-SMALL_GROUP = 32
-
 #: Texts are hashed in pieces of about this many bytes.
 PIECE = 1 << 16
 _SPACES = bytes(32 if c in b" \t\n\v\f\r" else c for c in bytes(range(256)).lower())
@@ -209,12 +208,20 @@ def _min_hash_pairs(sets: DataFrame) -> DataFrame:
             .select("a", F.col("id").alias("b")).distinct())
 
 
-def _sizes_fit(a: str, b: str) -> F.Column:
+def _sizes_fit(a: str, b: str) -> Column:
     return (100 * F.least(a, b)) >= (THRESHOLD * F.greatest(a, b))
 
 
+def enough(shared: Column, a: Column | str, b: Column | str) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` that share at most so many shingles can be similar."""
+    return (100 + THRESHOLD) * shared >= THRESHOLD * (F.col(a) + F.col(b))
+
+
 def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``shingle, id``: the first shingles of each set, rare before frequent ones, if another set shows them too."""
+    """``shingle, id, rest``: the first shingles of each set, rare before frequent ones, if another set shows them too.
+
+    ``rest`` counts the set's shingles from this one on.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +229,7 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                chosen = []
+                chosen, rest = [], []
                 for text in part[1]:
                     found = shingle_set(text.as_py())
                     if len(listed) and len(found):
@@ -230,27 +237,29 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
                         at = np.minimum(np.searchsorted(listed, codes), len(listed) - 1)
                         found = found[np.argsort(np.where(listed[at] == codes, counts[at], 0), kind="stable")]
                     chosen.append(found[:prefix_size(len(found))] if len(found) else found)
+                    rest.append(np.arange(len(found), len(found) - len(chosen[-1]), -1))
                 ids = np.repeat(part[0].to_numpy(zero_copy_only=False), [len(c) for c in chosen])
                 yield pa.RecordBatch.from_pydict({
                     "shingle": np.concatenate([*chosen, np.zeros(0, np.uint64)]).view(np.int64),
-                    "id": pa.array(ids, pa.int64())})
+                    "id": pa.array(ids, pa.int64()),
+                    "rest": pa.array(np.concatenate([*rest, np.zeros(0, np.int64)]), pa.int32())})
 
     def shown_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of a sorted stream whose shingle stands in the row before or after as well."""
-        held = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+        last, seen = None, False  # the row before, which waits for its successor
         for batch in batches:
             if not batch.num_rows:
                 continue
-            shingles = np.concatenate([held[0], batch[0].to_numpy()])
-            ids = np.concatenate([held[1], batch[1].to_numpy()])
+            rows = pa.Table.from_batches([batch] if last is None else [last, batch])
+            shingles = rows["shingle"].to_numpy()
             same = shingles[1:] == shingles[:-1]
-            keep = np.append(same, False) | np.insert(same, 0, False)
-            keep[:len(held[2])] |= held[2]
-            yield pa.RecordBatch.from_pydict({"shingle": shingles[:-1][keep[:-1]], "id": ids[:-1][keep[:-1]]})
-            held = shingles[-1:], ids[-1:], keep[-1:]
-        yield pa.RecordBatch.from_pydict({"shingle": held[0][held[2]], "id": held[1][held[2]]})
+            keep = np.append(same, False) | np.insert(same, 0, seen)
+            yield from rows.slice(0, len(rows) - 1).filter(pa.array(keep[:-1])).to_batches()
+            last, seen = batch.slice(batch.num_rows - 1), bool(keep[-1])
+        if seen:
+            yield last
 
-    schema = "shingle long, id long"
+    schema = "shingle long, id long, rest int"
     return (docs.dropna(subset=["doc_id"]).mapInArrow(first_shingles, schema)
             .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(shown_twice, schema))
 
@@ -258,40 +267,23 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
 def _group_pairs(prefixes: DataFrame, members: DataFrame) -> DataFrame:
     """Pairs across groups that the shingles shared with a group do not rule out.
 
-    ``members`` has ``id, n, grp``.  Of two groups, the members of the smaller
-    one are asked against the shingle union of the larger one.
+    ``members`` has ``id, n, grp``.  A set asks for partners that are not
+    larger than itself.
     """
-    groups = members.groupBy("grp").agg(F.count("*").alias("members"), F.min("n").alias("least"), F.max("n").alias("most"))
-    known = members.join(groups, "grp")
-    cells = stored(prefixes.join(known, "id"), "matrix")
-    matrix = stored(cells.groupBy("shingle", "grp", "members", "least", "most").agg(F.count("*").alias("holders"))
-                    .toDF("shingle", "other", "other_members", "other_least", "other_most", "holders"), "matrix-groups")
-    # a shingle that stays within one group tells nothing
-    across = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
-    asked = cells.join(stored(across, "matrix-shingles"), "shingle")
-    n, least, most = F.col("n"), F.greatest("other_least", F.ceil(F.col("n") * THRESHOLD / 100)), \
-        F.least("other_most", F.floor(F.col("n") * 100 / THRESHOLD))
-    rest = lambda size: size * (THRESHOLD / 100)  # shingles after the prefix, at most
-    # Overlap needed with a partner of a given size, less all that may lie behind the prefixes.
-    needed = lambda size: (n + size) * THRESHOLD / (100 + THRESHOLD) - F.greatest(rest(n), rest(size)) - 0.001
-    common = (F.col("other_members") <= SMALL_GROUP) | (F.col("holders") > SMALL_GROUP)
-    hits = stored(asked.join(matrix, "shingle")
-                  .where((F.struct("members", "grp") < F.struct("other_members", "other")) & (least <= most))
-                  .groupBy("id", "n", "other", "other_least", "other_most")
-                  .agg(F.count("*").alias("hits"), F.count_if(common).alias("common"))
-                  .withColumn("needed", F.least(needed(least), needed(most))).where("hits >= needed")
-                  # the overlap needed grows up to the asked text's own size and falls behind it
-                  .withColumn("most_needed", needed(F.greatest(least, F.least(most, n))))
-                  .select("id", "n", "other", "common", "needed", "most_needed"), "open-groups")
-    partners = members.select(F.col("id").alias("b"), F.col("n").alias("b_n"), F.col("grp").alias("other"))
-    whole = hits.where("common >= needed").join(partners, "other").where(F.col("common") >= needed(F.col("b_n")))
-    # Where common shingles are too few for a partner's size, it must share others as well, and few members have each of those.
-    rare = matrix.where(~common).select("shingle", "other")
-    shown = cells.select("shingle", F.col("grp").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"))
-    some = (hits.where("common < most_needed").join(cells.select("id", "shingle"), "id").join(rare, ["shingle", "other"])
-            .join(shown, ["shingle", "other"]).groupBy("id", "n", "common", "b", "b_n").agg(F.count("*").alias("shared"))
-            .where(F.col("shared") + F.col("common") >= needed(F.col("b_n"))))
-    return (whole.select("id", "n", "b", "b_n").unionByName(some.select("id", "n", "b", "b_n")).where(_sizes_fit("n", "b_n"))
+    cells = stored(prefixes.join(members, "id"), "matrix")
+    # a partner at least as large must be able to share enough from here on
+    held = cells.where(enough(F.col("rest"), "n", "n"))
+    groups = held.groupBy("shingle", F.col("grp").alias("other")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("rest").alias("most_rest"))
+    smallest = F.greatest("least", F.ceil(F.col("n") * THRESHOLD / 100))
+    opened = (cells.join(groups, "shingle").withColumn("smallest", smallest)
+              .where((F.col("grp") != F.col("other")) & (F.col("smallest") <= F.least("n", "most"))
+                     & enough(F.least("rest", "most_rest"), "n", "smallest"))
+              .select("shingle", "other", "id", "n", "rest"))
+    partners = held.select("shingle", F.col("grp").alias("other"), F.col("id").alias("b"), F.col("n").alias("b_n"),
+                           F.col("rest").alias("b_rest"))
+    return (opened.join(partners, ["shingle", "other"])
+            .where((F.col("b_n") <= F.col("n")) & _sizes_fit("n", "b_n") & enough(F.least("rest", "b_rest"), "n", "b_n"))
             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
 
 
