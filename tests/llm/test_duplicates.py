@@ -47,7 +47,11 @@ def test_filters_miss_no_key(spark):
 
 def test_rows_with_null_ids_stay(corpus, spark):
     docs = corpus(["a", "b", "c"], ids=[1, 2, None])
-    assert {r["text"] for r in without_ids(docs, spark.createDataFrame([(1,), (None,)], "doc_id long")).collect()} == {"b", "c"}
+    dropped = spark.createDataFrame([(1,), (None,)], "doc_id long")
+    assert {r["text"] for r in without_ids(docs, dropped).collect()} == {"b", "c"}
+    clashing = docs.selectExpr("*", "true AS _asked0", "doc_id AS _DROPPED0")
+    kept = without_ids(clashing, dropped)
+    assert kept.columns == clashing.columns and kept.count() == 2
 
 
 def test_components_of_a_chain_and_a_star(spark):

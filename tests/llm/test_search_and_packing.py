@@ -7,7 +7,7 @@ from tests.llm.conftest import ODD_TEXTS, prose
 from tokenizers import Tokenizer
 
 from trailhead.llm.graph_search import nearest_neighbours
-from trailhead.llm.packing import pack_groups, packed, place_lengths, token_pieces
+from trailhead.llm.packing import pack_groups, packed, place_lengths, token_ids, token_pieces
 
 VECTORS = "vec_id long, embedding array<float>, rank string"
 
@@ -65,6 +65,12 @@ def test_packing_places_all_tokens(corpus, tokenizers_dir):
         assert sum(p["length"] for p in own) <= 2048
 
 
+def test_very_long_white_space_is_encoded_like_any_text(tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    text = "a" + " " * 1_500_000 + "b"
+    assert token_ids(text, path).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_wastes_little_and_takes_an_empty_table(corpus, tokenizers_dir):
     lengths = np.random.default_rng(1).integers(1, 2049, 5000)
     sequences, _ = place_lengths(lengths)

@@ -126,9 +126,11 @@ def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") ->
     Only rows that a filter takes for dropped ones are joined; all others, with
     their texts, stay where they are.  Rows with a null id are kept.
     """
-    ids = stored(dropped.select(F.col(id_col).alias("_dropped")).dropna().distinct(), "dropped-ids")
+    taken = {c.lower() for c in docs.columns}
+    asked, gone = (next(n for k in range(len(taken) + 1) if (n := f"{name}{k}") not in taken) for name in ("_asked", "_dropped"))
+    ids = stored(dropped.select(F.col(id_col).alias(gone)).dropna().distinct(), "dropped-ids")
     key = lambda column: F.xxhash64(column)
-    may_drop = key_filter(ids.select(key("_dropped")), ids.count())
-    asked = docs.withColumn("_asked", may_drop(key(id_col)))
-    suspects = asked.where("_asked").join(ids, F.col(id_col) == F.col("_dropped"), "left_anti")
-    return asked.where("not _asked").unionByName(suspects).drop("_asked")
+    may_drop = key_filter(ids.select(key(gone)), ids.count())
+    rows = docs.withColumn(asked, may_drop(key(id_col)))
+    suspects = rows.where(F.col(asked)).join(ids, F.col(id_col) == F.col(gone), "left_anti")
+    return rows.where(~F.col(asked)).unionByName(suspects).drop(asked)

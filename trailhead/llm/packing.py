@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from trailhead.llm.bpe import byte_symbols
 from trailhead.llm.frames import limit_batches
@@ -45,6 +46,22 @@ def byte_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def _library_encoder(path: str) -> Tokenizer:
+    encoder = Tokenizer.from_file(path)
+    encoder.no_truncation()
+    encoder.no_padding()
+    return encoder
+
+
+def token_ids(text: str | None, path: str) -> np.ndarray:
+    """Token ids of a text of any kind and length."""
+    try:
+        return byte_encoding(path).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # the fast encoder gives up on about a million white-space characters in a row
+        return np.array(_library_encoder(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Token ids of each document, cut to pieces that fit into a sequence.
@@ -58,11 +75,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     end = np.array([end_id], dtype="<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(tokenizer)
         for batch in batches:
             rows = []
             for doc, text in zip(batch[0].to_pylist(), batch[1], strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end)
+                ids = np.append(token_ids(text.as_py(), tokenizer), end)
                 total = len(ids)
                 starts = [0, *range((total - 1) % capacity + 1, total, capacity)]
                 rows += [(doc, piece, a, b - a, ids[a:b].tobytes())
