@@ -22,10 +22,13 @@ from trailhead.session import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in no language (no text, or no letter in it); fill in missing languages."""
+    """Set each document's language to the predicted one; drop documents in no language, that is without any letter.
+
+    Where no document has a label to learn from, languages stay unknown.
+    """
     predict = language_of(spark, train_language_model(docs))
-    found = docs.withColumn("_found", predict("text")["lang_pred"]).where(F.col("_found") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
+    predicted = F.nullif(predict("text")["lang_pred"], F.lit(UNDETERMINED))
+    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce(predicted, "lang"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
