@@ -132,11 +132,12 @@ class WordBpe:
 
     def decode(self, ids: list[int]) -> str:
         """Vocabulary strings of the ids, with a space between tokens."""
-        return " ".join(self.strings[i] for i in ids)
+        return " ".join(map(self.strings.__getitem__, ids))
 
     def digests(self, text: str | None) -> tuple[int, str, str]:
         """Number of tokens, digest of the ids in decimal, and digest of the decoded text."""
-        count, ids, decoded = self.entry(text)
+        count, ids, _ = self.entry(text)
+        decoded = self.decode(list(map(int, ids.split())))
         return count, sha256(ids.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()
 
 

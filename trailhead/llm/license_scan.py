@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +86,8 @@ def notice_spans(words: bytes) -> list[tuple[int, int, str, int]]:
 def scan_licenses(text: str | None) -> tuple:
     """Values of ``license_findings`` for one text; a null text counts as empty."""
     words = words_only(text or "")
-    word_at = lambda position: words.count(b" ", 0, position + 1) - 1
+    starts_of_words = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+    word_at = lambda position: int(np.searchsorted(starts_of_words, position, "right")) - 1
     base = [(at, label) for phrase, label in PHRASES.items() for at in _places(words, b" %b " % phrase.encode())]
     starts = [word_at(at) for at, _ in base]
     notices = notice_spans(words)

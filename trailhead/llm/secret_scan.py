@@ -9,6 +9,7 @@ by the names it reaches.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,18 +26,30 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "literal")
 
-_OPERATOR = re.compile(r"[=:]=?>?")
-_NAME_BEFORE = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["']?\]?[ \t]*\Z""")
-_VALUE = re.compile(r"""[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]<>]+))""")
-#: A name is looked for in this many characters before its operator.
-_NAME_REACH = 100
+_ASSIGNS = re.compile(r"[=:]")
+_TOKEN = re.compile(r"""
+    (?P<skip>/\*[^*]*\*/)                                          # a comment between a name and its value
+  | (?P<escape>\\.)                                              # outside a string it starts none
+  | (?P<string>[rbuf]{0,2}(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|`(?:[^`\\\n]|\\.)*`))
+  | (?P<name>[A-Za-z_$][\w$.-]*)
+  | (?P<compare>[=!<>]=+)
+  | (?P<assign>:=|=>|=|:)
+  | (?P<join>\+)
+  | (?P<bracket>[\[\]&*?|])
+  | (?P<other>[^\s])""", re.VERBOSE | re.ASCII)
+#: A value without quotes, as in shell and YAML files; calls and subscripts are none.
+_BARE = re.compile(r"""[ \t]*([^\s"'`,;(){}\[\]<>]++)(?![(\[])""")
+_ELEMENT = re.compile(r"<([A-Za-z_][\w.:-]*)>([^<>\n]+)</")
+#: Pairs like ``name="password" value="..."`` give the name and the literal apart.
+_NAMING, _NAMED = {"key", "name", "id"}, {"value", "content"}
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 #: Parts of names that hold secrets, and parts that do so only together with "key".
 SENSITIVE = {"password", "passwd", "pwd", "passphrase", "secret", "token", "credential", "credentials", "apikey"}
 KEY_OWNERS = {"api", "access", "private", "auth", "encryption", "signing", "master", "client"}
 #: Literals that stand for a value set elsewhere.
-PLACEHOLDER = re.compile(r"\$\{|%\(|\{\{|<|\*{3}|x{4}|changeme|example|placeholder|your[_-]", re.IGNORECASE)
+PLACEHOLDER = re.compile(r"\$\{.*\}|\$\w+|%\(.*\)s?|\{\{.*\}\}|\{.*\}|<.*>|\*+|x+|change_?me|example|placeholder|your[ _-].*"
+                         r"|(?:my_?)?(?:password|secret|token)", re.IGNORECASE)
 #: Literals that score at least this are reported.
 THRESHOLD = 0.5
 
@@ -65,42 +78,122 @@ def name_weight(name: str) -> float:
 
 def literal_weight(literal: str) -> float:
     """How much a literal looks like a generated or chosen secret, from 0 to 1."""
-    if len(literal) < 6 or " " in literal or PLACEHOLDER.search(literal):
-        return 0.0
     kinds = sum(bool(re.search(k, literal)) for k in (r"[a-z]", r"[A-Z]", r"[0-9]", r"[^A-Za-z0-9]"))
     variety = len(set(literal)) / min(len(literal), 16)
-    return min(1.0, 0.25 * kinds + 0.4 * variety) if kinds > 1 else 0.3 * variety
-
-
-def _literals(text: str) -> list[Secret]:
-    """Literals whose own or inherited name is sensitive."""
-    constants: dict[str, tuple[str, int, int]] = {}
-    found = []
-    for operator in _OPERATOR.finditer(text):
-        name = _NAME_BEFORE.search(text, max(0, operator.start() - _NAME_REACH), operator.start())
-        value = name and _VALUE.match(text, operator.end())
-        if not value:
-            continue
-        literal, (start, end) = value[value.lastindex], value.span(value.lastindex)
-        if value.lastindex == 3 and literal in constants:  # a name: its literal stands further up
-            literal, start, end = constants[literal]
-        constants[name[1]] = (literal, start, end)
-        if name_weight(name[1]) * literal_weight(literal) >= THRESHOLD:
-            found.append(Secret(start, 3, end, start))
+    return min(1.0, 0.25 * kinds + 0.4 * variety) if kinds > 1 and " " not in literal else 0.3 * variety
+
+
+class Literal(NamedTuple):
+    """A literal in a text; in a joined one, ``start`` to ``end`` reaches from the first part to the last."""
+
+    value: str
+    start: int
+    end: int
+    quoted: bool
+
+
+def _string(token: re.Match) -> Literal:
+    start = token.start() + next(i for i, c in enumerate(token[0]) if c in "\"'`") + 1
+    return Literal(re.sub(r"\\(.)", r"\1", token.string[start:token.end() - 1]), start, token.end() - 1, True)
+
+
+def _value(text: str, tokens: list[re.Match], at: int, constants: dict[str, Literal]) -> tuple[Literal | None, int]:
+    """The literal after an assignment that ends before token ``at``, and the token where to go on."""
+    parts, expected = [], True
+    while at < len(tokens):
+        token, kind = tokens[at], tokens[at].lastgroup
+        if kind == "string":
+            parts.append(_string(token))  # strings side by side are one
+        elif kind == "name" and expected and parts and token[0] in constants:
+            parts.append(constants[token[0]])
+        elif kind not in ("skip", "join") and not (token[0] == "(" and not parts):
+            break
+        expected = kind == "join"
+        at += 1
+    if at < len(tokens) and tokens[at].lastgroup == "assign" and len(parts) == 1:
+        return None, at - 1  # a key of its own
+    own = [p for p in parts if p.start >= tokens[0].start()]
+    if parts:
+        return Literal("".join(p.value for p in parts), own[0].start, own[-1].end, True), at
+    return None, at
+
+
+def _assigning_lines(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the lines that can hold an assignment."""
+    at = 0
+    for sign in _ASSIGNS.finditer(text):
+        if sign.start() >= at:
+            start = max(at, text.rfind("\n", at, sign.start()) + 1)
+            end = text.find("\n", sign.end())
+            at = len(text) if end < 0 else end
+            yield start, at
+
+
+def named_literals(text: str) -> Iterator[tuple[str, Literal]]:
+    """Names and the literals assigned to them, in source code, configuration, JSON, YAML and XML.
+
+    Type notes, subscripts, escapes, comments and joined strings are read as
+    such.  A name given as a value stands for the literal assigned to it before.
+    """
+    constants: dict[str, Literal] = {}
+    for start, end in _assigning_lines(text):
+        tokens = list(_TOKEN.finditer(text, start, end))
+        name, naming, at = None, None, 0
+        while at < len(tokens):
+            token, kind = tokens[at], tokens[at].lastgroup
+            at += 1
+            if kind in ("name", "string"):
+                name = token[0] if kind == "name" else _string(token).value
+            elif kind == "assign" and name:
+                note = at
+                while token[0] == ":" and note < len(tokens) and tokens[note].lastgroup in ("name", "bracket"):
+                    note += 1
+                if note > at and note < len(tokens) and tokens[note][0] == "=":
+                    token, at = tokens[note], note + 1
+                literal, after = _value(text, tokens, at, constants)
+                if literal is None and (bare := _BARE.match(text, token.end(), end)):
+                    literal = constants.get(bare[1], Literal(bare[1], *bare.span(1), False))
+                at = max(at, after)
+                if literal:
+                    constants[name] = literal
+                    if name.lower() in _NAMING and literal.value.isidentifier():
+                        naming = literal.value
+                    else:
+                        yield (naming if naming and name.lower() in _NAMED else name), literal
+                name = None
+            elif kind not in ("skip", "escape", "bracket"):
+                name = None
+    for element in _ELEMENT.finditer(text):
+        yield element[1], Literal(element[2], *element.span(2), True)
+
+
+def _literals(text: str) -> set[Secret]:
+    """Literals whose own or inherited name is sensitive.
+
+    Under a surely sensitive name, any quoted literal counts but a placeholder.
+    """
+    found = set()
+    for name, literal in named_literals(text):
+        weight = name_weight(name)
+        if weight and len(literal.value) >= 6 and not PLACEHOLDER.fullmatch(literal.value):
+            likeness = max(literal_weight(literal.value), THRESHOLD if literal.quoted else 0)
+            if weight * likeness >= THRESHOLD:
+                found.add(Secret(literal.start, 3, literal.end, literal.start))
     return found
 
 
 def find_secrets(text: str | None) -> list[Secret]:
-    """All findings by start; a literal that a pattern already covers is not repeated."""
+    """All findings by start; a literal that a pattern already covers is not repeated.  Null and empty texts have none."""
     text = text or ""
     found = [Secret(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end() - m.start(2) >= 6]
     for rank, pattern in ((1, ACCESS), (2, HEX)):
         found += [Secret(m.start(), rank, m.end(), m.start()) for m in pattern.finditer(text)]
-    covered = list(found)
-    for literal in sorted(set(_literals(text))):
-        if not any(s.start <= literal.start and literal.end <= s.end for s in covered):
-            found.append(literal)
-    return sorted(found)
+    kept, reach = [], -1
+    for secret in sorted([*found, *_literals(text)]):  # patterns stand before literals with the same start
+        if secret.rank < 3 or secret.end > reach:
+            kept.append(secret)
+        reach = max(reach, secret.end if secret.rank < 3 else -1)
+    return kept
 
 
 def mask_secrets(text: str | None, mask: str = "[secret]") -> str | None:

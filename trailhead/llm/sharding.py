@@ -37,7 +37,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0, bu
     number of shards give the same shards.  Rows alike in id and text share a
     bucket.
     """
-    docs = docs.drop("shard", "slot", "_bucket")
+    docs = docs.drop("shard", "slot", "_bucket", "_bucket_order")
     size = F.coalesce(F.octet_length(text_col), F.lit(0)) + 1
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
@@ -52,6 +52,8 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0, bu
     kept = docs.columns
 
     def shuffle(table: pa.Table) -> pa.Table:
+        # rows arrive in any order; only rows alike in id and text may change places
+        table = table.sort_by([("_bucket_order", "ascending")]).drop_columns("_bucket_order")
         bucket = table["_bucket"][0].as_py()
         places = first[bucket] + np.arange(table.num_rows)
         shard = np.searchsorted(borders, places, side="right") - 1
@@ -60,7 +62,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 0, bu
                 .append_column("shard", pa.array(shard.astype(np.int32))))
 
     schema = docs.withColumns({"slot": F.lit(0).cast("long"), "shard": F.lit(0)}).schema
-    scattered.groupBy("_bucket").applyInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)
+    scattered.withColumn("_bucket_order", F.xxhash64(F.lit(~seed), id_col, text_key)).groupBy("_bucket").applyInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 

@@ -60,7 +60,8 @@ def _record(page: str, payload: Column | None) -> Column:
     head = _lines(
         F.lit("WARC/1.1"), F.lit("WARC-Type: " + ("revisit" if payload is None else "response")),
         F.concat(F.lit("WARC-Record-ID: "), uri(page)),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(
+            F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz")), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest")),
         *(revisit if payload is None else []),
