@@ -25,10 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BooleanType
 
 from trailhead.llm.bloom import key_filter, without_ids
 from trailhead.llm.components import connected_components
@@ -36,6 +39,8 @@ from trailhead.llm.frames import limit_batches, stored
 from trailhead.session import read_table
 
 WORDS = 5
+#: Slots into which shingles are counted to compare sets in short.
+SLOTS = 512
 #: Jaccard similarity from which documents are linked, in hundredths.
 THRESHOLD = 75
 #: Min-hashes per document in step 2.
@@ -176,8 +181,30 @@ def _frequent_shingles(listed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return codes[order], counts[order]
 
 
+def slot_counts(shingles: np.ndarray) -> bytes | None:
+    """How many of a set's shingles fall into each slot; None for sets too large for one byte a slot."""
+    counts = np.bincount((shingles & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def _may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
+    """False where two sets' slot counts leave too little in common; sets share no more than the smaller count of each slot."""
+    known = pa.compute.and_(a.is_valid(), b.is_valid())
+    counts = [np.frombuffer(b"".join(c.filter(known).to_pylist()), np.uint8).reshape(-1, SLOTS) for c in (a, b)]
+    most, total = np.minimum(*counts).sum(axis=1, dtype=np.int64), sum(c.sum(axis=1, dtype=np.int64) for c in counts)
+    possible = np.ones(len(a), bool)
+    possible[known.to_numpy(zero_copy_only=False)] = (100 + THRESHOLD) * most >= THRESHOLD * total
+    return pa.array(possible)
+
+
+_may_be_similar.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those ``pairs`` (``a, b``) whose texts in ``docs`` (``doc_id, text``) are linked."""
+    """Those ``pairs`` (``a, b``) whose texts in ``docs`` (``doc_id, text``) are linked.
+
+    Short counts rule out most pairs, so that few whole sets are sent around.
+    """
     pairs = stored(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     involved = key_filter(ids, ids.count())
@@ -188,9 +215,13 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             for start in range(0, wanted.num_rows, 500):
                 part = wanted.slice(start, 500)
                 sets = [shingle_set(t.as_py()).view(np.int64) for t in part[1]]
-                yield pa.RecordBatch.from_pydict({"doc_id": part[0], "shingles": pa.array(sets, pa.list_(pa.int64()))})
+                yield pa.RecordBatch.from_pydict({"doc_id": part[0], "shingles": pa.array(sets, pa.list_(pa.int64())),
+                                                  "slots": pa.array([slot_counts(s.view(np.uint64)) for s in sets], pa.binary())})
 
-    sets = stored(docs.mapInArrow(sets_of, "doc_id long, shingles array<long>"), "sets")
+    sets = stored(docs.mapInArrow(sets_of, "doc_id long, shingles array<long>, slots binary"), "sets")
+    slots = lambda name: sets.select(F.col("doc_id").alias(name), F.col("slots").alias(f"{name}_slots"))
+    pairs = stored(pairs.join(slots("a"), "a").join(slots("b"), "b")
+                   .where(arrow_udf(_may_be_similar, BooleanType())("a_slots", "b_slots")).select("a", "b").distinct(), "possible-pairs")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - shared
