@@ -63,3 +63,20 @@ SELECT shipment_id, CAST(eta_reports AS BIGINT) AS eta_reports, CAST(eta_revisio
        CAST(((s + CASE WHEN s < 0 THEN -18 ELSE 18 END) // 36) AS DOUBLE) / 100.0 AS slip_hours
 FROM (SELECT *, date_diff('second', date_trunc('second', first_eta), date_trunc('second', last_eta)) AS s FROM g)
 """
+
+LANE_TRANSIT_TIMES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY received_at, response_id, record_no) AS no
+           FROM ({SHIPMENT_RECORDS_SQL})),
+lane AS (SELECT shipment_id, carrier, origin, destination FROM r WHERE no = 1),
+pick AS (SELECT shipment_id, received_at AS picked_at, eta FROM r WHERE status = 'PICKED_UP'
+         QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY no) = 1),
+t AS (SELECT p.shipment_id, p.picked_at, p.eta, min(d.received_at) AS delivered_at
+      FROM pick p LEFT JOIN r d ON d.shipment_id IS NOT DISTINCT FROM p.shipment_id AND d.status = 'DELIVERED'
+                               AND d.received_at > p.picked_at
+      GROUP BY ALL),
+h AS (SELECT *, (epoch_us(delivered_at) - epoch_us(picked_at)) / 3.6e9 AS hours FROM t JOIN lane USING (shipment_id))
+SELECT carrier, origin, destination, count(*) AS picked_up, count(delivered_at) AS delivered,
+       quantile_disc(hours, 0.5) AS median_hours, quantile_disc(hours, 0.9) AS p90_hours,
+       count(*) FILTER (WHERE delivered_at > eta) AS late
+FROM h GROUP BY ALL
+"""
