@@ -21,7 +21,7 @@ that are almost, but not quite, similar leave too little behind it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -200,33 +200,42 @@ def _may_be_similar(a: pa.Array, b: pa.Array) -> pa.Array:
 _may_be_similar.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those ``pairs`` (``a, b``) whose texts in ``docs`` (``doc_id, text``) are linked.
-
-    Short counts rule out most pairs, so that few whole sets are sent around.
-    """
-    pairs = stored(pairs, "pairs")
+def _described(docs: DataFrame, pairs: DataFrame, describe: Callable[[np.ndarray], object], kind: pa.DataType,
+               job: str) -> DataFrame:
+    """``doc_id, value``: what ``describe`` makes of the shingle set of each text named in ``pairs``."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     involved = key_filter(ids, ids.count())
+    schema = pa.schema([("doc_id", pa.int64()), ("value", kind)])
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.filter(pa.array(involved.holds(batch[0])))
             for start in range(0, wanted.num_rows, 500):
                 part = wanted.slice(start, 500)
-                sets = [shingle_set(t.as_py()).view(np.int64) for t in part[1]]
-                yield pa.RecordBatch.from_pydict({"doc_id": part[0], "shingles": pa.array(sets, pa.list_(pa.int64())),
-                                                  "slots": pa.array([slot_counts(s.view(np.uint64)) for s in sets], pa.binary())})
-
-    sets = stored(docs.mapInArrow(sets_of, "doc_id long, shingles array<long>, slots binary"), "sets")
-    slots = lambda name: sets.select(F.col("doc_id").alias(name), F.col("slots").alias(f"{name}_slots"))
-    pairs = stored(pairs.join(slots("a"), "a").join(slots("b"), "b")
-                   .where(arrow_udf(_may_be_similar, BooleanType())("a_slots", "b_slots")).select("a", "b").distinct(), "possible-pairs")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - shared
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where((shared > 0) & (100 * shared >= THRESHOLD * union))
-            .select("a", "b"))
+                found = pa.array([describe(shingle_set(t.as_py())) for t in part[1]], kind)
+                yield pa.RecordBatch.from_arrays([part[0], found], schema=schema)
+
+    return stored(docs.mapInArrow(values, from_arrow_schema(schema)), job)
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those ``pairs`` (``a, b``) whose texts in ``docs`` (``doc_id, text``) are linked.
+
+    Short counts rule out most pairs.  Whole sets are made, stored and sent
+    around only for the texts of the others.
+    """
+    def with_values(pairs: DataFrame, values: DataFrame) -> DataFrame:
+        side = lambda name: values.select(F.col("doc_id").alias(name), F.col("value").alias(f"{name}_value"))
+        return pairs.join(side("a"), "a").join(side("b"), "b")
+
+    pairs = stored(pairs, "pairs")
+    slots = _described(docs, pairs, slot_counts, pa.binary(), "slot-counts")
+    pairs = stored(with_values(pairs, slots).where(arrow_udf(_may_be_similar, BooleanType())("a_value", "b_value"))
+                   .select("a", "b").distinct(), "possible-pairs")
+    sets = _described(docs, pairs, lambda found: found.view(np.int64), pa.list_(pa.int64()), "sets")
+    shared = F.size(F.array_intersect("a_value", "b_value"))
+    union = F.size("a_value") + F.size("b_value") - shared
+    return with_values(pairs, sets).where((shared > 0) & (100 * shared >= THRESHOLD * union)).select("a", "b")
 
 
 def _min_hash_pairs(sets: DataFrame) -> DataFrame:
