@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import random
 from hashlib import sha256
 
 from tests.llm.conftest import ODD_TEXTS, prose
 
+from trailhead.llm import shingle_join
 from trailhead.llm.bloom import key_filter, without_ids
 from trailhead.llm.components import connected_components
 from trailhead.llm.exact_dedup import duplicate_groups, without_duplicates
@@ -141,3 +143,19 @@ def test_near_misses_of_a_large_group_are_not_compared_with_its_members(corpus):
     texts = [base, *close, *misses, edited(misses[3], 1), " ".join(base.split()[:128]), " ".join(base.split()[20:])]
     rows = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(corpus(texts)).collect()}
     assert [rows[i] for i in range(len(texts))] == brute_force(texts)
+
+
+def test_a_large_group_without_its_original_is_not_compared_pair_by_pair(corpus, monkeypatch):
+    base, draw = prose(31, 146, 90_000), random.Random(5)
+    # made-up copies of one text that is itself missing; the first ones are close to the last hundred only
+    texts = [edited(base, *draw.sample(range(146), edits)) for edits in [3] * 150 + [2] * 150 + [1] * 100]
+    compared, similar_pairs = [], shingle_join.similar_pairs
+
+    def counted(docs, pairs):
+        compared.append(pairs.count())
+        return similar_pairs(docs, pairs)
+
+    monkeypatch.setattr(shingle_join, "similar_pairs", counted)
+    rows = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(corpus(texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute_force(texts)
+    assert sum(compared) < 20 * len(texts), compared
